@@ -6,15 +6,14 @@ inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Day-month-year text with a 12-hour clock and no AM/PM mark, as the rating reports print it.
 REPORT_TIME_PATTERN = "dd-MM-yyyy hh:mm"
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -38,14 +37,40 @@ def pct_half_even(part: Column | str, whole: Column | str, scale: int = 2) -> Co
     return F.bround(F.try_divide(_c(part).cast("double") * F.lit(100.0), _c(whole).cast("double")), scale)
 
 
+_PATTERN_TOKEN = re.compile(r"(yyyy|MM|dd|HH|hh|mm|ss)")
+
+
 def epoch_text(epoch_seconds: Column | str, pattern: str = REPORT_TIME_PATTERN) -> Column:
-    """Epoch seconds rendered in UTC with a datetime pattern.
+    """Epoch seconds rendered as UTC text with the tokens yyyy, MM, dd, HH, hh, mm and ss.
 
-    The epoch is turned into a zone-less timestamp, so the result does not depend on
-    the session time zone. Null stays null.
+    ``hh`` is a 12-hour clock without AM/PM (hours 0 and 12 print as 12). The text is
+    built from integer arithmetic on the epoch (days since 1970-01-01 and seconds of the
+    day), so no time zone takes part, whatever the session time zone. Null stays null.
     """
-    ntz = F.expr(f"timestampadd(SECOND, {_sql_of(epoch_seconds)}, {_EPOCH_NTZ})")
-    return F.date_format(ntz, pattern)
+    ts = _c(epoch_seconds).cast("bigint")
+    days = F.floor(ts / F.lit(86400)).cast("bigint")
+    secs = ts - days * F.lit(86400)
+    date = F.date_from_unix_date(days.cast("int"))
+    hour = F.floor(secs / F.lit(3600)).cast("int")
+    parts = {
+        "yyyy": (F.year(date), 4),
+        "MM": (F.month(date), 2),
+        "dd": (F.dayofmonth(date), 2),
+        "HH": (hour, 2),
+        "hh": (F.pmod(hour + F.lit(11), F.lit(12)) + F.lit(1), 2),
+        "mm": (F.floor(F.pmod(secs, F.lit(3600)) / F.lit(60)).cast("int"), 2),
+        "ss": (F.pmod(secs, F.lit(60)).cast("int"), 2),
+    }
+    pieces = []
+    for piece in _PATTERN_TOKEN.split(pattern):
+        if not piece:
+            continue
+        if piece in parts:
+            value, width = parts[piece]
+            pieces.append(F.lpad(value.cast("string"), width, "0"))
+        else:
+            pieces.append(F.lit(piece))
+    return F.when(ts.isNull(), F.lit(None).cast("string")).otherwise(F.concat(*pieces))
 
 
 def _sql_of(col: Column | str) -> str:
