@@ -66,3 +66,16 @@ def default_parallelism(spark: SparkSession) -> int:
         return max(1, int(spark.sparkContext.defaultParallelism))
     except Exception:
         return 8
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin repartition when ``df`` has fewer partitions than the cluster has cores.
+
+    Iterative work (model fits, repeated sweeps) runs once per partition of its input; a
+    table stored as one large row group would otherwise be processed by a single task.
+    On inputs that already have enough partitions this returns ``df`` unchanged.
+    """
+    n = minimum or default_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df

@@ -22,8 +22,12 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwr
 
 
 def write_headerless_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Headerless CSV in the frame's column order (the hand-off format between jobs)."""
-    df.write.mode(mode).option("header", False).csv(path)
+    """Headerless CSV in the frame's column order (the hand-off format between jobs).
+
+    Blanks around values are kept and empty strings are written quoted, so keys survive.
+    """
+    (df.write.mode(mode).option("header", False).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -35,10 +39,12 @@ def dictionary_schema(key_type: str = "string") -> StructType:
 def store_dictionary(dictionary: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write a ``(key, id)`` dictionary as headerless CSV, as stored beside a model.
 
-    Empty keys are written as quoted empty strings so they read back as '' and not null.
+    Empty keys are written as quoted empty strings so they read back as '' and not null, and
+    blanks around keys are kept.
     """
     (dictionary.select("key", "id").write.mode(mode)
-     .option("header", False).option("emptyValue", '""').option("nullValue", None).csv(path))
+     .option("header", False).option("emptyValue", '""').option("nullValue", None)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -49,7 +55,8 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.text(path)
     fields = F.from_csv(F.col("value"), "key STRING, id STRING, _extra STRING",
-                        {"emptyValue": "", "mode": "PERMISSIVE"})
+                        {"emptyValue": "", "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+                         "ignoreTrailingWhiteSpace": "false"})
     parsed = raw.select(F.col("value"), fields.alias("f"))
     bad = F.col("f.id").isNull() | F.col("f._extra").isNotNull() | F.col("f.id").try_cast("int").isNull()
     checked = parsed.where(F.assert_true(~bad, F.concat(F.lit("malformed dictionary line: "), F.col("value"))).isNull())
