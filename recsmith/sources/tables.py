@@ -28,10 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read the same table as a file stream: files matching ``<name>.parquet`` (or
     ``<name>*.parquet`` parts delivered later) in the folder, in arrival order."""
-    schema = read_table(spark, folder, name).schema
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(folder)
     )
