@@ -40,3 +40,21 @@ def holdout_except(df: DataFrame, train: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def hash_bucket(keys: list[str], seed: int, buckets: int = 10000) -> Column:
+    """Seeded bucket 0..buckets-1 from the first 32 bits of md5('seed|key1|key2...').
+
+    It depends only on the key values, never on partitioning or row order, so a keyed split
+    is reproducible on any cluster layout (and in any SQL engine with md5).
+    """
+    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys]))
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
+
+
+def keyed_split(df: DataFrame, keys: list[str], fraction: float, seed: int, side: str = "side",
+                first: str = "train", second: str = "test") -> DataFrame:
+    """Label rows ``first`` when their key's bucket falls below ``fraction``; all rows of a key
+    land on the same side."""
+    cut = int(round(fraction * 10000))
+    return df.withColumn(side, F.when(hash_bucket(keys, seed) < cut, F.lit(first)).otherwise(F.lit(second)))

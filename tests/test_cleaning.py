@@ -73,3 +73,17 @@ def test_holdout_except_has_set_semantics(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     test = sampling.holdout_except(df, df.where("item_key = 'a'")).collect()
     assert [(r.item_key, r.user_key) for r in test] == [("b", "u")]
+
+
+def test_keyed_split_ignores_partitioning(spark):
+    rows = [(f"i{k % 37}", f"u{k % 101}", float(k % 5 + 1), k) for k in range(3000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    a = sampling.keyed_split(df.repartition(3), ["user_key", "item_key"], 0.8, 10)
+    b = sampling.keyed_split(df.repartition(11, "ts"), ["user_key", "item_key"], 0.8, 10)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    sides = {}
+    for r in a.collect():
+        sides.setdefault((r.user_key, r.item_key), set()).add(r.side)
+    assert all(len(s) == 1 for s in sides.values())
+    share = sum(1 for r in a.collect() if r.side == "train") / len(rows)
+    assert 0.7 < share < 0.9
