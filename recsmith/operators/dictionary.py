@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recsmith.operators import skew
 from recsmith.session import checkpointed
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row number within a partition in its low 33 bits
@@ -42,10 +43,16 @@ def number_in_order(df: DataFrame, order: list[Column], id_col: str = "id", part
     )
 
 
-def frequency_ids(df: DataFrame, key: str, id_col: str = "id") -> DataFrame:
-    """``(key, id)``: id 0 for the most frequent key, ties by key ascending (binary order)."""
+def frequency_ids(df: DataFrame, key: str, id_col: str = "id", keep_count: bool = False) -> DataFrame:
+    """``(key, id)``: id 0 for the most frequent key, ties by key ascending (binary order).
+
+    With ``keep_count`` the row count of each key is kept as ``n_rows``.
+    """
     counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return number_in_order(counted, [F.col("_n").desc(), F.col(key).asc()], id_col).select(key, id_col)
+    numbered = number_in_order(counted, [F.col("_n").desc(), F.col(key).asc()], id_col)
+    if keep_count:
+        return numbered.select(key, id_col, F.col("_n").alias("n_rows"))
+    return numbered.select(key, id_col)
 
 
 def alphabetical_ids(df: DataFrame, key: str, id_col: str = "id", descending: bool = True) -> DataFrame:
@@ -67,13 +74,28 @@ def build_dictionaries(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
     return out
 
 
-def encode(df: DataFrame, dictionary: DataFrame, key: str, id_col: str) -> DataFrame:
+def encode(df: DataFrame, dictionary: DataFrame, key: str, id_col: str, hot: DataFrame | None = None) -> DataFrame:
     """Attach the dense id of ``key``; an inner join, so keys missing from the dictionary drop.
 
-    A hot key on the fact side is split by adaptive skew-join handling; the dictionary side
-    is broadcast by the planner when its measured size is under the broadcast threshold.
+    With ``hot`` (from ``recsmith.operators.skew.hot_keys``) the rows of hot keys are salted
+    over several tasks; the dictionary side is broadcast by the planner when its measured
+    size is under the broadcast threshold.
+    """
+    dim = dictionary.select(F.col(key), F.col(id_col))
+    if hot is not None:
+        return skew.salted_join(df, dim, key, hot)
+    return df.join(dim, on=key, how="inner")
+
+
+def encode_by_frequency(df: DataFrame, key: str, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Dictionary of ``key`` by frequency and ``df`` with the ids attached, hot keys salted.
+
+    The dictionary is checkpointed with its row counts, which also give the hot keys.
     """
-    return df.join(dictionary.select(F.col(key), F.col(id_col)), on=key, how="inner")
+    ids = checkpointed(frequency_ids(df, key, id_col, keep_count=True))
+    total = ids.agg(F.sum("n_rows")).first()[0] or 0
+    hot = skew.hot_keys(ids, key, "n_rows", total)
+    return ids.select(key, id_col), encode(df, ids, key, id_col, hot)
 
 
 def decode(df: DataFrame, dictionary: DataFrame, id_col: str, key: str, how: str = "left") -> DataFrame:

@@ -221,12 +221,14 @@ def build_id_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete rows with dense ``item_id`` and ``user_id`` attached (six columns)."""
+    """Complete rows with dense ``item_id`` and ``user_id`` attached (six columns).
+
+    Keys holding a large share of the rows (one product takes a tenth of them) are salted
+    over several tasks in the encoding joins.
+    """
     complete = complete_product_ratings(spark, folder)
-    dicts = checkpointed(dictionary.build_dictionaries(complete, {"user": "user_key", "item": "item_key"}))
-    users = dicts.where(F.col("kind") == "user").select(F.col("key").alias("user_key"), F.col("id").alias("user_id"))
-    items = dicts.where(F.col("kind") == "item").select(F.col("key").alias("item_key"), F.col("id").alias("item_id"))
-    encoded = dictionary.encode(dictionary.encode(complete, items, "item_key", "item_id"), users, "user_key", "user_id")
+    _, with_items = dictionary.encode_by_frequency(complete, "item_key", "item_id")
+    _, encoded = dictionary.encode_by_frequency(with_items, "user_key", "user_id")
     return encoded.select("item_id", "item_key", "user_id", "user_key", "rating", "ts")
 
 

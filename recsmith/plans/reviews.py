@@ -37,10 +37,9 @@ def reviews_to_indexed_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Dense reviewer and product indices (most reviewed first) with the star rating; a random
     fifth of the rows is written as a headerless CSV holdout."""
     reviews = read_table(spark, folder, "reviews").select("reviewerID", "asin", "overall")
-    reviewers = checkpointed(dictionary.frequency_ids(reviews, "reviewerID", "reviewer_index"))
-    products = checkpointed(dictionary.frequency_ids(reviews, "asin", "asin_index"))
-    indexed = checkpointed(reviews.join(reviewers, "reviewerID").join(products, "asin").select(
-        "reviewer_index", "asin_index", "overall"))
+    _, with_reviewers = dictionary.encode_by_frequency(reviews, "reviewerID", "reviewer_index")
+    _, with_products = dictionary.encode_by_frequency(with_reviewers, "asin", "asin_index")
+    indexed = checkpointed(with_products.select("reviewer_index", "asin_index", "overall"))
     holdout = indexed.where(F.rand(HOLDOUT_SEED) < HOLDOUT_FRACTION)
     path = sinks.write_headerless_csv(holdout, f"{new_run_folder(spark, 'reviews_to_indexed_ratings')}/holdout")
     log.info("review holdout written to %s", path)

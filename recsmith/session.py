@@ -68,14 +68,27 @@ def default_parallelism(spark: SparkSession) -> int:
         return 8
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Round-robin repartition when ``df`` has fewer partitions than the cluster has cores.
-
-    Iterative work (model fits, repeated sweeps) runs once per partition of its input; a
-    table stored as one large row group would otherwise be processed by a single task.
-    On inputs that already have enough partitions this returns ``df`` unchanged.
+def spread(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Size the partitions of an input to iterative work (model fits, repeated sweeps).
+
+    Each pass of an iterative job runs one task per partition: a large table stored as a
+    single row group would run on one core, while a small table cut into many partitions
+    pays per-task overhead on every pass. The target is one partition per
+    ``rows_per_partition`` rows, at most one per core: inputs with fewer partitions are
+    spread round-robin, inputs with many nearly empty partitions are coalesced, and
+    anything in between is returned unchanged.
     """
-    n = minimum or default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
+    cores = default_parallelism(df.sparkSession)
+    rows = df.count()
+    target = max(1, min(cores, -(-rows // rows_per_partition)))
+    current = df.rdd.getNumPartitions()
+    if current < target:
+        return df.repartition(target)
+    if current > target and rows < current * (rows_per_partition // 4):
+        return df.coalesce(target)
     return df
+
+
+def candidate_parallelism(spark: SparkSession) -> int:
+    """Model candidates fitted at once during tuning: two per core, between 4 and 16."""
+    return max(4, min(16, 2 * default_parallelism(spark)))

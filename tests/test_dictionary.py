@@ -45,3 +45,26 @@ def test_lookup_ids_collapses_repeats_and_drops_unknown(spark):
     d = spark.createDataFrame([("x", 0), ("y", 1), ("z", 2)], "key string, id int")
     got = sorted(map(tuple, dictionary.lookup_ids(d, [0, 0, 2, 9]).collect()))
     assert got == [("x", 0), ("z", 2)]
+
+
+def test_salted_join_matches_plain_join(spark):
+    from recsmith.operators import skew
+
+    rows = [("hot", i) for i in range(500)] + [(f"k{i % 7}", i) for i in range(70)] + [("missing", 1)]
+    fact = spark.createDataFrame(rows, "key string, v long")
+    dim = spark.createDataFrame([("hot", 0), *[(f"k{i}", i + 1) for i in range(7)]], "key string, id int")
+    counts = fact.groupBy("key").count()
+    hot = skew.hot_keys(counts, "key", "count", fact.count(), rows_per_task=64)
+    assert [r.key for r in hot.collect()] == ["hot"] and hot.first()["_salts"] == 8
+    salted = skew.salted_join(fact, dim, "key", hot).select("key", "v", "id")
+    plain = fact.join(dim, "key").select("key", "v", "id")
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    left = skew.salted_join(fact, dim, "key", hot, how="left").select("key", "v", "id")
+    assert left.count() == fact.count()
+
+
+def test_encode_by_frequency(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "k string")
+    ids, encoded = dictionary.encode_by_frequency(df, "k", "k_id")
+    assert dict(map(tuple, ids.collect())) == {"c": 0, "a": 1, "b": 2}
+    assert sorted(r.k_id for r in encoded.collect()) == [0, 0, 1, 2]
