@@ -8,6 +8,7 @@ fit Spark ML pipelines (feature assembler + regressor) and save them whole.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -256,9 +257,11 @@ def fit_demand_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_all(train: DataFrame) -> list[regression.TuningResult]:
+    """Cross-validate the four families; their searches run at the same time from four threads."""
     train = train.select(*feat.DEMAND_FEATURES, feat.DEMAND_LABEL).persist()
     try:
-        return [regression.cross_validate(train, family) for family in regression.FAMILIES]
+        with ThreadPoolExecutor(max_workers=len(regression.FAMILIES)) as pool:
+            return list(pool.map(lambda family: regression.cross_validate(train, family), regression.FAMILIES))
     finally:
         train.unpersist()
 
