@@ -317,12 +317,17 @@ def save_family_models(spark: SparkSession, folder: str, run: str) -> tuple[str,
     test_path = f"{run}/test"
     sinks.write_headerless_csv(marked.where(F.col("side") == "test").select(*SPLIT_COLUMNS), test_path)
     train = marked.where((F.col("side") == "train") & feat.has_all(feat.DEMAND_FEATURES)).persist()
-    paths = {}
-    for family in regression.FAMILIES:
+
+    def fit_and_save(family: str) -> tuple[str, str]:
         path = f"{run}/models/{family}"
         regression.fit(train, family, **regression.BEST_PARAMS[family]).write().save(path)
-        paths[family] = path
-    train.unpersist()
+        return family, path
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(regression.FAMILIES)) as pool:
+            paths = dict(pool.map(fit_and_save, regression.FAMILIES))
+    finally:
+        train.unpersist()
     return test_path, paths
 
 
