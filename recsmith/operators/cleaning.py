@@ -8,7 +8,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recsmith.functions.columns import complete_rating, pct_half_even
@@ -100,11 +100,37 @@ def flag_monotone_users(df: DataFrame, max_pct: float = MAX_TOP_SHARE_PCT, min_c
     )
 
 
+def user_rule_stats(df: DataFrame, user: str = "user_key", rating: str = "rating", ts: str = "ts") -> DataFrame:
+    """Per user, from one scan: ``n_ratings``, ``ts_stddev`` (sample) and ``top_share_pct``.
+
+    Rows are first reduced per (user, rating value) to a count, mean and population
+    variance of ``ts`` (partial aggregates, so hot users are combined in every task). The
+    few rows per user are then pooled with the parallel-variance rule
+    M2 = sum(n_g * var_g) + sum(n_g * (mean_g - mean)^2), where the deviations are taken
+    before squaring so that epoch-sized times lose no precision.
+    """
+    t = F.col(ts).cast("double")
+    per_value = df.groupBy(user, rating).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(t).alias("_m"), F.var_pop(t).alias("_v"))
+    w = Window.partitionBy(user)
+    per_value = per_value.withColumn("_mean", F.sum(F.col("_n") * F.col("_m")).over(w) / F.sum("_n").over(w))
+    pooled = per_value.groupBy(user).agg(
+        F.sum("_n").alias("n_ratings"), F.max("_n").alias("_top"),
+        (F.sum(F.col("_n") * F.col("_v"))
+         + F.sum(F.col("_n") * (F.col("_m") - F.col("_mean")) * (F.col("_m") - F.col("_mean")))).alias("_m2"))
+    return pooled.select(
+        user, "n_ratings",
+        F.when(F.col("n_ratings") > 1, F.sqrt(F.col("_m2") / (F.col("n_ratings") - 1))).otherwise(F.lit(0.0))
+        .alias("ts_stddev"),
+        pct_half_even("_top", "n_ratings").alias("top_share_pct"))
+
+
 def flagged_users(df: DataFrame, max_stddev: float = MAX_STDDEV_SECONDS, max_pct: float = MAX_TOP_SHARE_PCT, min_count: int = MIN_COUNT, user: str = "user_key", rating: str = "rating", ts: str = "ts") -> DataFrame:
-    """Users caught by the burst rule or the monotone rule (one row each)."""
-    burst = flag_burst_users(df, max_stddev, min_count, user, ts).select(user)
-    mono = flag_monotone_users(df, max_pct, min_count, user, rating).select(user)
-    return burst.unionByName(mono).distinct()
+    """Users caught by the burst rule or the monotone rule (one row each), from one scan."""
+    stats = user_rule_stats(df, user, rating, ts)
+    caught = (F.col("n_ratings") > min_count) & (
+        (F.col("ts_stddev") < F.lit(float(max_stddev))) | (F.col("top_share_pct") > F.lit(float(max_pct))))
+    return stats.where(caught).select(user)
 
 
 def remove_flagged_users(df: DataFrame, flagged: DataFrame, user: str = "user_key") -> DataFrame:

@@ -87,3 +87,15 @@ def test_keyed_split_ignores_partitioning(spark):
     assert all(len(s) == 1 for s in sides.values())
     share = sum(1 for r in a.collect() if r.side == "train") / len(rows)
     assert 0.7 < share < 0.9
+
+
+def test_rule_stats_match_direct_aggregates(spark):
+    rows = _burst("b", 60, 3600) + _burst("slow", 70, 86400 * 900) + [("x", "one", 3.0, 1_700_000_000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    stats = {r.user_key: r for r in cleaning.user_rule_stats(df).collect()}
+    direct = {r.user_key: r for r in cleaning.user_time_dispersion(df).collect()}
+    shares = {r.user_key: r for r in cleaning.user_dominant_share(df).collect()}
+    for u, r in stats.items():
+        assert r.n_ratings == direct[u].n_ratings
+        assert abs(r.ts_stddev - direct[u].ts_stddev) <= 1e-9 * max(1.0, direct[u].ts_stddev)
+        assert r.top_share_pct == shares[u].top_share_pct
