@@ -36,13 +36,12 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 def latest_rating(df: DataFrame, keys=("user_key", "item_key"), ts: str = "ts", rating: str = "rating") -> DataFrame:
     """One row per key: the largest ``ts``, ties broken by the largest rating.
 
-    ``max(struct(ts, rating))`` is a partial aggregate, so repeated and hot pairs are
-    combined before the shuffle. Applying it twice changes nothing.
+    Two hash aggregates, each with a map-side partial step: the largest rating per
+    (key, ts), then per key the rating at the largest ts (now unique). Repeated and hot
+    pairs are combined before every shuffle. Applying it twice changes nothing.
     """
-    newest = F.max(F.struct(F.col(ts).alias("ts"), F.col(rating).alias("rating"))).alias("_newest")
-    return df.groupBy(*keys).agg(newest).select(
-        *keys, F.col("_newest.rating").alias(rating), F.col("_newest.ts").alias(ts)
-    )
+    per_time = df.groupBy(*keys, ts).agg(F.max(rating).alias(rating))
+    return per_time.groupBy(*keys).agg(F.max_by(rating, ts).alias(rating), F.max(ts).alias(ts))
 
 
 def user_time_dispersion(df: DataFrame, user: str = "user_key", ts: str = "ts") -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recsmith.functions.columns import dot, is_zero_vector, l2_norm
+from recsmith.functions.columns import dot, is_zero_vector
 from recsmith.operators import topk
 
 
@@ -66,7 +66,3 @@ def similar_items(queries: DataFrame, items: DataFrame, k: int, item_id: str,
                         exclude=self_pairs.withColumnRenamed("_self", "_cand"), metric="cosine",
                         out_candidate=similar_id, out_score="cosine")
     return ranked
-
-
-def vector_norms(factors: DataFrame) -> DataFrame:
-    return factors.withColumn("norm", l2_norm("features"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recsmith.operators import factors, profile, ranking
+from recsmith.operators import factors, ranking
 from recsmith.sources.tables import read_table
 
 TOP_K = 10
@@ -211,7 +211,3 @@ def movie_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
     hist = df.groupBy("rating").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.concat(F.lit("rating_"), F.format_number(F.col("rating").cast("double"), 1)).alias("metric"), "value")
     return head.unionByName(hist)
-
-
-def movie_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.value_histogram(_ratings(spark, folder), "rating")
