@@ -30,12 +30,13 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         # A zone away from UTC: results must not depend on the session time zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.recsmith.outputDir", os.path.join(scratch, "out"))
         .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
