@@ -10,7 +10,7 @@ sample and must not change between the two passes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recsmith.operators import skew
@@ -20,7 +20,13 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row number within a part
 
 
 def number_in_order(df: DataFrame, order: list[Column], id_col: str = "id", partitions: int | None = None) -> DataFrame:
-    """Attach ``id`` = 0, 1, 2, ... following ``order`` (which must be a total order)."""
+    """Attach ``id`` = 0, 1, 2, ... following ``order`` (which must be a total order).
+
+    Rows are range-partitioned in id order, sorted and numbered within each partition, and
+    checkpointed. The offset of each partition is the number of rows before it: one small
+    number per partition, read once and applied as a literal lookup, so the result is a
+    plain projection over the checkpoint that callers can reuse freely.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -28,19 +34,16 @@ def number_in_order(df: DataFrame, order: list[Column], id_col: str = "id", part
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _POS_BITS)
     )
     ranged = checkpointed(ranged)
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: the cumulative sum runs on a table of at most `n` rows.
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("int"))
-        .drop("_pid", "_pos", "_offset")
-    )
+    sizes = {r["_pid"]: r["_size"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size")).collect()}
+    offsets, running = [], 0
+    for pid in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(pid, 0)
+    if running > 2**31 - 1:
+        raise ValueError("more keys than 32-bit ids can number")
+    lookup = F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array(F.lit(0).cast("bigint"))
+    return ranged.withColumn(id_col, (F.element_at(lookup, F.col("_pid") + 1) + F.col("_pos")).cast("int")).drop(
+        "_pid", "_pos")
 
 
 def frequency_ids(df: DataFrame, key: str, id_col: str = "id", keep_count: bool = False) -> DataFrame:
@@ -90,9 +93,9 @@ def encode(df: DataFrame, dictionary: DataFrame, key: str, id_col: str, hot: Dat
 def encode_by_frequency(df: DataFrame, key: str, id_col: str) -> tuple[DataFrame, DataFrame]:
     """Dictionary of ``key`` by frequency and ``df`` with the ids attached, hot keys salted.
 
-    The dictionary is checkpointed with its row counts, which also give the hot keys.
+    The dictionary keeps its row counts, which also give the hot keys.
     """
-    ids = checkpointed(frequency_ids(df, key, id_col, keep_count=True))
+    ids = frequency_ids(df, key, id_col, keep_count=True)
     total = ids.agg(F.sum("n_rows")).first()[0] or 0
     hot = skew.hot_keys(ids, key, "n_rows", total)
     return ids.select(key, id_col), encode(df, ids, key, id_col, hot)

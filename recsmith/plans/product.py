@@ -208,7 +208,7 @@ def id_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
 def build_id_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and re-read the user and item dictionaries (two fields checked per line)."""
     run = new_run_folder(spark, "build_id_dictionaries")
-    dicts = checkpointed(id_dictionaries(spark, folder))
+    dicts = id_dictionaries(spark, folder)
     out = []
     for kind in ("user", "item"):
         path = sinks.store_dictionary(dicts.where(F.col("kind") == kind), f"{run}/{kind}_dictionary")

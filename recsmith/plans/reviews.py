@@ -28,7 +28,7 @@ def index_review_columns(spark: SparkSession, folder: str) -> DataFrame:
     reviews = read_table(spark, folder, "reviews").select("overall", "reviewerID", "asin", "reviewTime")
     out = reviews
     for column in ("reviewerID", "asin", "reviewTime"):
-        ids = checkpointed(dictionary.alphabetical_ids(reviews, column, f"{column}_num", descending=True))
+        ids = dictionary.alphabetical_ids(reviews, column, f"{column}_num", descending=True)
         out = out.join(ids, on=column, how="left")
     return out.select("overall", "reviewerID_num", "asin_num", "reviewTime_num")
 
