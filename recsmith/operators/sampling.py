@@ -58,3 +58,9 @@ def keyed_split(df: DataFrame, keys: list[str], fraction: float, seed: int, side
     land on the same side."""
     cut = int(round(fraction * 10000))
     return df.withColumn(side, F.when(hash_bucket(keys, seed) < cut, F.lit(first)).otherwise(F.lit(second)))
+
+
+def first_entities(df: DataFrame, col: str, n: int) -> DataFrame:
+    """The ``n`` smallest distinct non-null values of ``col``: a fixed, reproducible set of users
+    or items to show recommendations for. Planned as a distinct aggregate and a bounded top-n."""
+    return df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).limit(n)

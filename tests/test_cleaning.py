@@ -99,3 +99,8 @@ def test_rule_stats_match_direct_aggregates(spark):
         assert r.n_ratings == direct[u].n_ratings
         assert abs(r.ts_stddev - direct[u].ts_stddev) <= 1e-9 * max(1.0, direct[u].ts_stddev)
         assert r.top_share_pct == shares[u].top_share_pct
+
+
+def test_first_entities_are_reproducible(spark):
+    df = spark.createDataFrame([(k % 13,) for k in range(200)] + [(None,)], "u int").repartition(5)
+    assert [r.u for r in sampling.first_entities(df, "u", 4).collect()] == [0, 1, 2, 3]
