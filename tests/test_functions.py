@@ -8,7 +8,7 @@ import math
 from recsmith.functions.columns import cosine, dot, epoch_text, java_string_hash, pct_half_even
 
 
-def reference_string_hash(text: str) -> int:
+def brute_force_string_hash(text: str) -> int:
     """Sum of UTF-16 code units times powers of 31, modulo 2^32, read as signed."""
     units = text.encode("utf-16-be")
     h = 0
@@ -39,7 +39,7 @@ def test_string_hash_known_values(spark):
     assert got[""] == 0
     assert got[None] is None
     for k in keys:
-        assert got[k] == reference_string_hash(k), k
+        assert got[k] == brute_force_string_hash(k), k
 
 
 def test_half_even_percentages(spark):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recsmith.plans import approx, demand, lines, movies, product, reviews
-from tests.test_functions import reference_string_hash
+from tests.test_functions import brute_force_string_hash
 
 
 def _keys(folder):
@@ -25,8 +25,8 @@ def test_hash_ids_match_the_string_hash(spark, request, which):
     folder = request.getfixturevalue(which)
     users, items = _keys(folder)
     got = {(r.kind, r.key): r.hash_id for r in product.hash_encode_keys(spark, folder).collect()}
-    expected = {("user", k): reference_string_hash(k) for k in users}
-    expected.update({("item", k): reference_string_hash(k) for k in items})
+    expected = {("user", k): brute_force_string_hash(k) for k in users}
+    expected.update({("item", k): brute_force_string_hash(k) for k in items})
     assert got == expected
     collisions = {(r.kind, r.hash_id): r.keys for r in product.hash_id_collisions(spark, folder).collect()}
     by_hash = {}
