@@ -68,3 +68,13 @@ def test_encode_by_frequency(spark):
     ids, encoded = dictionary.encode_by_frequency(df, "k", "k_id")
     assert dict(map(tuple, ids.collect())) == {"c": 0, "a": 1, "b": 2}
     assert sorted(r.k_id for r in encoded.collect()) == [0, 0, 1, 2]
+
+
+def test_decoding_inverts_encoding(spark):
+    rows = [(k,) for k in ["b", "a", "c", "c", "", " a", "A"]]
+    df = spark.createDataFrame(rows, "key string")
+    ids, encoded = dictionary.encode_by_frequency(df, "key", "key_id")
+    decoded = dictionary.decode(encoded.select("key_id"), ids.withColumnRenamed("key", "decoded"), "key_id", "decoded")
+    assert sorted(r.decoded for r in decoded.collect()) == sorted(k for (k,) in rows)
+    got = sorted(r.key_id for r in ids.collect())
+    assert got == list(range(len(set(k for (k,) in rows))))
