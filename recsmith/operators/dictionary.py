@@ -58,11 +58,16 @@ def frequency_ids(df: DataFrame, key: str, id_col: str = "id", keep_count: bool
     return numbered.select(key, id_col)
 
 
-def alphabetical_ids(df: DataFrame, key: str, id_col: str = "id", descending: bool = True) -> DataFrame:
-    """``(key, id)`` numbering distinct keys by binary string order (descending by default)."""
-    distinct = df.where(F.col(key).isNotNull()).select(key).distinct()
+def alphabetical_ids(df: DataFrame, key: str, id_col: str = "id", descending: bool = True,
+                     keep_count: bool = False) -> DataFrame:
+    """``(key, id)`` numbering distinct keys by binary string order (descending by default).
+
+    With ``keep_count`` the row count of each key is kept as ``n_rows``.
+    """
+    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
     order = F.col(key).desc() if descending else F.col(key).asc()
-    return number_in_order(distinct, [order], id_col).select(key, id_col)
+    numbered = number_in_order(counted, [order], id_col)
+    return numbered.select(key, id_col, "n_rows") if keep_count else numbered.select(key, id_col)
 
 
 def build_dictionaries(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
@@ -96,9 +101,13 @@ def encode_by_frequency(df: DataFrame, key: str, id_col: str) -> tuple[DataFrame
     The dictionary keeps its row counts, which also give the hot keys.
     """
     ids = frequency_ids(df, key, id_col, keep_count=True)
+    return ids.select(key, id_col), encode_counted(df, ids, key, id_col)
+
+
+def encode_counted(df: DataFrame, ids: DataFrame, key: str, id_col: str) -> DataFrame:
+    """``encode`` with a dictionary that carries ``n_rows``: its hot keys are salted."""
     total = ids.agg(F.sum("n_rows")).first()[0] or 0
-    hot = skew.hot_keys(ids, key, "n_rows", total)
-    return ids.select(key, id_col), encode(df, ids, key, id_col, hot)
+    return encode(df, ids, key, id_col, skew.hot_keys(ids, key, "n_rows", total))
 
 
 def decode(df: DataFrame, dictionary: DataFrame, id_col: str, key: str, how: str = "left") -> DataFrame:

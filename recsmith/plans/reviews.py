@@ -24,12 +24,16 @@ def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def index_review_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Index reviewer, product and review day by descending binary order; drop the text columns."""
+    """Index reviewer, product and review day by descending binary order; drop the text columns.
+
+    The three key columns are never null; hot keys (one product holds a tenth of the
+    reviews) are salted over several tasks in the joins.
+    """
     reviews = read_table(spark, folder, "reviews").select("overall", "reviewerID", "asin", "reviewTime")
     out = reviews
     for column in ("reviewerID", "asin", "reviewTime"):
-        ids = dictionary.alphabetical_ids(reviews, column, f"{column}_num", descending=True)
-        out = out.join(ids, on=column, how="left")
+        ids = dictionary.alphabetical_ids(reviews, column, f"{column}_num", descending=True, keep_count=True)
+        out = dictionary.encode_counted(out, ids, column, f"{column}_num")
     return out.select("overall", "reviewerID_num", "asin_num", "reviewTime_num")
 
 
