@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recsmith.functions.columns import complete_rating, pct_half_even
+from recsmith.operators import skew
+from recsmith.session import checkpointed
 
 RATING_COLUMNS = ("item_key", "user_key", "rating", "ts")
 
@@ -142,8 +144,18 @@ def remove_flagged_users(df: DataFrame, flagged: DataFrame, user: str = "user_ke
 
 
 def remove_suspicious_users(df: DataFrame, max_stddev: float = MAX_STDDEV_SECONDS, max_pct: float = MAX_TOP_SHARE_PCT, min_count: int = MIN_COUNT, user: str = "user_key", rating: str = "rating", ts: str = "ts") -> DataFrame:
-    """Drop every row of users caught by the burst or the monotone rule."""
-    return remove_flagged_users(df, flagged_users(df, max_stddev, max_pct, min_count, user, rating, ts), user)
+    """Drop every row of users caught by the burst or the monotone rule.
+
+    The per-user statistics (one scan) give both the flagged users and the users whose rows
+    would overload one task; the anti join salts those hot users over several tasks.
+    """
+    stats = checkpointed(user_rule_stats(df, user, rating, ts))
+    caught = (F.col("n_ratings") > min_count) & (
+        (F.col("ts_stddev") < F.lit(float(max_stddev))) | (F.col("top_share_pct") > F.lit(float(max_pct))))
+    flagged = stats.where(caught).select(user)
+    total = stats.agg(F.sum("n_ratings")).first()[0] or 0
+    hot = skew.hot_keys(stats, user, "n_ratings", total)
+    return skew.salted_join(df, flagged, user, hot, how="left_anti")
 
 
 def clean_training_ratings(df: DataFrame, max_stddev: float = MAX_STDDEV_SECONDS, max_pct: float = MAX_TOP_SHARE_PCT, min_count: int = MIN_COUNT) -> DataFrame:

@@ -31,8 +31,9 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, total: int, rows_per_t
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
     """``fact`` joined with ``dim`` on ``key``; rows of hot keys are spread over several tasks.
 
-    ``hot`` is the bounded ``(key, _salts)`` table from ``hot_keys``. ``how`` is "inner" or
-    "left" (the fact side is preserved).
+    ``hot`` is the bounded ``(key, _salts)`` table from ``hot_keys``. ``how`` is "inner",
+    "left" (the fact side is preserved), "left_semi" or "left_anti" (fact rows with or
+    without a match).
     """
     salts = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])

@@ -35,3 +35,11 @@ def test_hot_key_rows_land_in_several_partitions(spark):
         assert salted.count() == plain.count() == 4000
     assert plain_parts == 1
     assert salted_parts >= 4
+
+
+def test_salted_anti_join(spark):
+    fact = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("gone", 2)], "key string, v long")
+    drop = spark.createDataFrame([("hot",), ("gone",)], "key string")
+    hot = skew.hot_keys(fact.groupBy("key").count(), "key", "count", 302, rows_per_task=50)
+    kept = skew.salted_join(fact, drop, "key", hot, how="left_anti").collect()
+    assert [(r.key, r.v) for r in kept] == [("cold", 1)]
