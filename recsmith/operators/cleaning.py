@@ -153,9 +153,7 @@ def remove_suspicious_users(df: DataFrame, max_stddev: float = MAX_STDDEV_SECOND
     caught = (F.col("n_ratings") > min_count) & (
         (F.col("ts_stddev") < F.lit(float(max_stddev))) | (F.col("top_share_pct") > F.lit(float(max_pct))))
     flagged = stats.where(caught).select(user)
-    total = stats.agg(F.sum("n_ratings")).first()[0] or 0
-    hot = skew.hot_keys(stats, user, "n_ratings", total)
-    return skew.salted_join(df, flagged, user, hot, how="left_anti")
+    return skew.salted_join(df, flagged, user, skew.hot_salts(stats, user, "n_ratings"), how="left_anti")
 
 
 def clean_training_ratings(df: DataFrame, max_stddev: float = MAX_STDDEV_SECONDS, max_pct: float = MAX_TOP_SHARE_PCT, min_count: int = MIN_COUNT) -> DataFrame:

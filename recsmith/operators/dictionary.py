@@ -82,7 +82,7 @@ def build_dictionaries(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
     return out
 
 
-def encode(df: DataFrame, dictionary: DataFrame, key: str, id_col: str, hot: DataFrame | None = None) -> DataFrame:
+def encode(df: DataFrame, dictionary: DataFrame, key: str, id_col: str, hot: DataFrame | dict | None = None) -> DataFrame:
     """Attach the dense id of ``key``; an inner join, so keys missing from the dictionary drop.
 
     With ``hot`` (from ``recsmith.operators.skew.hot_keys``) the rows of hot keys are salted
@@ -106,8 +106,7 @@ def encode_by_frequency(df: DataFrame, key: str, id_col: str) -> tuple[DataFrame
 
 def encode_counted(df: DataFrame, ids: DataFrame, key: str, id_col: str) -> DataFrame:
     """``encode`` with a dictionary that carries ``n_rows``: its hot keys are salted."""
-    total = ids.agg(F.sum("n_rows")).first()[0] or 0
-    return encode(df, ids, key, id_col, skew.hot_keys(ids, key, "n_rows", total))
+    return encode(df, ids, key, id_col, skew.hot_salts(ids, key, "n_rows"))
 
 
 def decode(df: DataFrame, dictionary: DataFrame, id_col: str, key: str, how: str = "left") -> DataFrame:

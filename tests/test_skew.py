@@ -43,3 +43,15 @@ def test_salted_anti_join(spark):
     hot = skew.hot_keys(fact.groupBy("key").count(), "key", "count", 302, rows_per_task=50)
     kept = skew.salted_join(fact, drop, "key", hot, how="left_anti").collect()
     assert [(r.key, r.v) for r in kept] == [("cold", 1)]
+
+
+def test_literal_salts_match_table_salts(spark):
+    fact = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1)], "key string, v long")
+    dim = spark.createDataFrame([("hot", 7), ("cold", 8)], "key string, id int")
+    counts = fact.groupBy("key").count()
+    salts = skew.hot_salts(counts, "key", "count", rows_per_task=50)
+    assert salts == {"hot": 6}
+    via_map = skew.salted_join(fact, dim, "key", salts).select("key", "v", "id")
+    plain = fact.join(dim, "key").select("key", "v", "id")
+    assert sorted(map(tuple, via_map.collect())) == sorted(map(tuple, plain.collect()))
+    assert skew.salted_join(fact, dim, "key", {}).count() == 301
