@@ -62,3 +62,15 @@ def test_float_arrays_are_widened_before_multiplying(spark):
     value = df.select(dot("a", "a")).first()[0]
     f1, f2 = 0.10000000149011612, 0.20000000298023224
     assert value == f1 * f1 + f2 * f2
+
+
+def test_contingency_table_edges(spark):
+    from recsmith.operators import profile
+
+    schema = "season int, holiday int, weekday int"
+    rows = [(1, 0, 1), (1, 0, 1), (2, 1, 3), (None, 0, 1), (2, None, 1)]
+    got = sorted(map(tuple, profile.contingency_table(spark.createDataFrame(rows, schema), "season",
+                                                      ["holiday", "weekday"]).collect()))
+    assert got == [(1, 0, 1, 2), (1, 1, 3, 0), (2, 0, 1, 0), (2, 1, 3, 1)]
+    empty = profile.contingency_table(spark.createDataFrame([(None, 0, 1)], schema), "season", ["holiday", "weekday"])
+    assert empty.columns == ["season", "holiday", "weekday", "n_rows"] and empty.count() == 0
