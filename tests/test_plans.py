@@ -17,7 +17,8 @@ JVM_ONLY = [
     "demand_correlation_matrix", "demand_target_correlation", "hour_mean_baseline_metrics",
     "predict_from_factors", "rating_error_from_factors", "cold_start_coverage", "movie_popularity_by_month",
     "top_rated_movies_per_user", "user_item_truth_lists", "approx_distinct_users_items",
-    "approx_user_activity_quantiles", "approx_demand_quantiles",
+    "approx_user_activity_quantiles", "approx_demand_quantiles", "encode_product_ratings",
+    "index_review_columns", "reviews_to_indexed_ratings", "remove_flagged_users",
 ]
 
 
