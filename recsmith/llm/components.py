@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recsmith.session import checkpointed
+from recsmith.llm.tables import stored
 
 
 def _linked(links: DataFrame, larger: bool) -> DataFrame:
@@ -29,13 +29,13 @@ def components(links: DataFrame) -> DataFrame:
 
     Nodes without a link to another node aren't returned. Repeated and reversed links do no harm.
     """
-    now = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    now = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     state = None
     while True:
         # A count and an order-free sum of hashes tell whether a step changed anything.
         before, state = state, tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before or not state[0]:
             break
-        now = checkpointed(_linked(_linked(now, True), False))
+        now = stored(_linked(_linked(now, True), False))
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -21,7 +21,6 @@ sum to one.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.llm.batches import SLICE_BYTES, filled, runs, slices, sums, words
-from recsmith.session import ensure_checkpoint_dir
+from recsmith.llm.tables import stored
 
 CONTEXT_WORDS = 16
 BURN_IN, SAMPLES = 10, 10
@@ -43,13 +42,6 @@ _EXACT = 256
 _END = xxhash.xxh3_64_intdigest(" ")  # the end of a text; no word is a blank
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Write to a new folder below the shared checkpoint folder and read it again."""
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def frequent_words(docs: DataFrame, n: int = CONTEXT_WORDS) -> list[str]:
     """The n most frequent words. Slices report only what may be among them, so little is shuffled."""
 
@@ -287,8 +279,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     parts = 1 + size // PART_BYTES
     contexts = frequent_words(docs.where("not held_out"))
     width = len(contexts) + 1
-    blocks = _stored(_digested(docs, contexts, parts))
-    model = _stored(_sampled(blocks.where("part is not null").select("block", "part", "words", "sizes", "contexts", "counts"),
+    blocks = stored(_digested(docs, contexts, parts))
+    model = stored(_sampled(blocks.where("part is not null").select("block", "part", "words", "sizes", "contexts", "counts"),
                              width, parts))
     totals = model.where("block is null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("x"))
     sums_of = np.zeros(3 + 2 * width)

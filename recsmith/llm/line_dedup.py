@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.llm.batches import slices
-from recsmith.session import checkpointed
+from recsmith.llm.tables import stored
 
 MIN_WORDS = 50
 
@@ -97,7 +97,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 ["doc_id", "text_key", "fingerprint", "windows"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = checkpointed(docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    found = stored(docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
                          .mapInArrow(fingerprints, f"doc_id {kind}, text_key long, fingerprint long, windows {_WINDOWS}"))
     often = found.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
     windows = (found.join(often, "fingerprint", "left_semi")

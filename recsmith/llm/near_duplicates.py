@@ -7,9 +7,11 @@ Draws are joined to bands; documents that share a band are candidates, and the e
 weighted similarity of the texts decides.
 
 Texts that are equal word for word are one node from the start. In a band's bucket, members
-are compared with one leader, not with each other, so the work grows with the bucket and not
-with its square. Buckets whose members then still belong to different classes are tried again
-with other leaders, until a round finds no link.
+are compared with leaders, not with each other, so the work grows with the bucket and not with
+its square. One leader joins most of a group of copies in the first round; bands choose it
+alike, so that they agree on it. Then members that still belong to different classes are
+compared: all of them in a bucket of up to nine, and with two leaders in larger ones, which are
+tried again with other leaders until a round finds no link.
 
 Document frequencies come from all documents. They are counted in a fixed number of hashed
 cells, which keeps the table small enough to send to every task at any size of input: it
@@ -26,18 +28,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recsmith.llm.batches import filled, runs, slices, words
 from recsmith.llm.components import components
-from recsmith.session import checkpointed
+from recsmith.llm.tables import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Ten bands of three draws: of two documents with similarity 0.8, one pair in 1,300 shares no band.
-BANDS, DRAWS = 10, 3
+#: Twenty bands of five draws: of pairs with similarity 0.8, one in 2,800 shares no band. Pairs that
+#: share only a passage, at 0.4, mostly don't either, so few comparisons are in vain.
+BANDS, DRAWS = 20, 5
 CELLS = 1 << 18
+#: Members of a bucket that all others are compared with in one round: all in a small one, few in a large one.
+SMALL_BUCKET, LEADERS = 9, 2
 _TABLE = 1 << 16
 _PAIR_BYTES = 4 << 20
 
@@ -204,32 +209,37 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     context = docs.sparkSession.sparkContext
     rarity = context.broadcast(shingle_rarity(docs))
-    signed = checkpointed(_signed(docs, rarity))
+    signed = stored(_signed(docs, rarity))
     nodes = signed.where("bands is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("bands").alias("bands"))
     members = nodes.select("node", "doc", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").select("band", "key")
-    members = checkpointed(members.join(shared, ["band", "key"], "left_semi"))
-    wanted = members.select("node", "doc.*").distinct().select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("k"))
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, ["band", "key"]))
+    wanted = stored(members.select("node", F.col("doc.doc_id").alias("id"), F.col("doc.text_key").alias("k")).distinct())
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
-    texts = texts.dropDuplicates(["node"]).select("node", "text")
+    texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
 
     links, roots, turn = None, None, 0
     while True:
-        placed = members.select("band", "key", "node")
+        placed = members.select("band", "key", "n", "node")
         if roots is None:
             placed = placed.withColumn("root", F.col("node"))
         else:
             placed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        lead = placed.groupBy("band", "key").agg(
-            F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)).alias("o"), "node", "root")).alias("lead"))
+        order = Window.partitionBy("band", "key").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+        leaders = F.when(F.col("n") <= SMALL_BUCKET, SMALL_BUCKET - 1).otherwise(LEADERS) if turn else F.lit(1)
+        lead = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders).select(
+            "band", "key", F.struct("node", "root").alias("lead"))
         pairs = (placed.join(lead, ["band", "key"]).where("root != lead.root")
                  .select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")).distinct())
-        found = checkpointed(_similar(pairs, texts, rarity, threshold))
+        found = stored(_similar(stored(pairs), texts, rarity, threshold))
         if found.isEmpty():
-            break
+            if turn:
+                break
+            turn = 1
+            continue
         links = found if links is None else links.unionByName(found)
-        roots = checkpointed(components(links))
+        roots = stored(components(links))
         turn += 1
     if roots is not None:
         signed = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -243,11 +253,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
 
 def keep_one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row for each class of near duplicates: the one with the smallest id."""
-    kept = near_duplicate_classes(docs, threshold).where("is_first").select(
-        F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    key = ["doc_id", "text_key"]
+    found = near_duplicate_classes(docs, threshold).groupBy(*key).agg(
+        F.count("*").alias("n"), F.first("is_first").alias("is_first")).where("n > 1 or not is_first")
+    found = stored(found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "is_first"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("i"), F.xxhash64("text").alias("k"))
-    found = rows.join(kept, F.col("i").eqNullSafe(F.col("id")) & (F.col("k") == F.col("key")))
-    return found.groupBy("i", "k").agg(F.first("row").alias("row")).select("row.*")
+    same = F.col("i").eqNullSafe(F.col("id")) & (F.col("k") == F.col("key"))
+    # Most rows have no entry and stay. Rows that stand for their class but are repeated leave one of them.
+    single = rows.join(found, same, "left_anti").select("row.*")
+    repeated = rows.join(found.where("is_first"), same).groupBy("i", "k").agg(F.first("row").alias("row")).select("row.*")
+    return single.unionByName(repeated)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
