@@ -66,9 +66,12 @@ def _cell_top_k(k: int, cosine: bool):
         outs_q, outs_c, outs_s = [], [], []
         for start in range(0, len(q_ids), _CHUNK):
             stop = min(start + _CHUNK, len(q_ids))
-            scores = qmat[start:stop] @ cand.T
+            # Factor by factor: a matrix product may round equal vectors differently, which would break ties.
+            scores = np.zeros((stop - start, len(cand)))
+            for f in range(cand.shape[1]):
+                scores += qmat[start:stop, f, None] * cand[None, :, f]
             if cosine:
-                scores = scores / (q_norm[start:stop, None] * cand_norm[None, :])
+                scores = np.clip(scores / (q_norm[start:stop, None] * cand_norm[None, :]), -1.0, 1.0)
             scores = scores + 0.0  # turn -0.0 into 0.0
             sel = (mask_rows >= start) & (mask_rows < stop)
             if sel.any():

@@ -87,12 +87,3 @@ def spread(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
     if current > target and rows < current * (rows_per_partition // 4):
         return df.coalesce(target)
     return df
-
-
-def candidate_parallelism(df: DataFrame, small_rows: int = 1_000_000) -> int:
-    """Model candidates fitted at once during tuning.
-
-    On small inputs each fit is a chain of tiny jobs, so many fits at once keep the cores
-    busy (32); on large inputs every fit already spans the cluster, so 8 at once suffice.
-    """
-    return 32 if df.count() <= small_rows else 8

@@ -25,14 +25,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read the same table as a file stream: files matching ``<name>.parquet`` (or
-    ``<name>*.parquet`` parts delivered later) in the folder, in arrival order."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Read the same table as a file stream, in arrival order.
+
+    The table is ``<name>.parquet``, a file or a folder of part files, with any later deliveries
+    ``<name>-*.parquet`` beside it. Each micro-batch takes up to ``max_files_per_trigger`` files.
+    """
+    path = f"{folder.rstrip('/')}/{name}{{,-*}}.parquet"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
