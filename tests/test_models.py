@@ -116,7 +116,7 @@ def test_warm_start_sweeps_match_numpy(spark, sf0001):
     assert max(np.abs(got_m[k] - exp_m[k]).max() for k in exp_m) < 1e-6
 
 
-def test_product_holdout_scores_known_pairs_only(spark, sf0001):
-    r = recommender.product_als_holdout_rmse(spark, sf0001).first()
+def test_product_model_beats_the_mean_on_known_pairs(spark, sf001):
+    r = recommender.product_als_holdout_rmse(spark, sf001).first()
     assert 0 < r.n_scored <= r.n_test
-    assert math.isfinite(r.rmse) and math.isfinite(r.mean_rmse)
+    assert r.rmse < r.mean_rmse

@@ -86,3 +86,13 @@ def test_hourly_totals_resume(spark, folder):
 def test_batch_and_stream_agree_on_latest(spark, folder):
     batch = product.latest_rating_per_pair(spark, folder).count()
     assert batch == len(_sql(folder, "latest_rating_per_pair"))
+
+
+def test_table_stored_as_a_folder_streams_like_a_file(spark, folder):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(os.path.join(folder, "product_ratings.parquet"))
+    rows.repartition(3).write.parquet(os.path.join(landing, "product_ratings.parquet"))
+    rows.limit(5).write.parquet(os.path.join(landing, "product_ratings_old.parquet"))  # another table
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.rating_histogram(stream_table(spark, landing, "product_ratings"), out, os.path.join(out, "_checkpoint")).awaitTermination()
+    assert_same_rows([tuple(r) for r in jobs.histogram(spark, out).collect()], _sql(folder, "stream_rating_histogram"))
