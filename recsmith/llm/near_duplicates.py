@@ -8,10 +8,10 @@ weighted similarity of the texts decides.
 
 Texts that are equal word for word are one node from the start. In a band's bucket, members
 are compared with leaders, not with each other, so the work grows with the bucket and not with
-its square. One leader joins most of a group of copies in the first round; bands choose it
-alike, so that they agree on it. Then members that still belong to different classes are
-compared: all of them in a bucket of up to nine, and with two leaders in larger ones, which are
-tried again with other leaders until a round finds no link.
+its square. One leader joins most of a group of copies in a first pass; bands choose it
+alike, so that they agree on it. A second pass compares members that still belong to different
+classes. In buckets of up to nine these are all pairs. Larger ones mostly come from a passage that
+many texts share, so they are narrowed first to texts that share two bands.
 
 Document frequencies come from all documents. They are counted in a fixed number of hashed
 cells, which keeps the table small enough to send to every task at any size of input: it
@@ -41,8 +41,10 @@ SIMILARITY = 0.8
 #: share only a passage, at 0.4, mostly don't either, so few comparisons are in vain.
 BANDS, DRAWS = 20, 5
 CELLS = 1 << 18
-#: Members of a bucket that all others are compared with in one round: all in a small one, few in a large one.
-SMALL_BUCKET, LEADERS = 9, 2
+#: In buckets of up to so many texts all pairs are compared.
+SMALL_BUCKET = 9
+#: A band is combined with so many that follow it. Of pairs with similarity 0.8, 97 % share such a combination.
+NEIGHBOURS = 3
 _TABLE = 1 << 16
 _PAIR_BYTES = 4 << 20
 
@@ -198,6 +200,25 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> Da
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+def _led(placed: DataFrame, leaders: int) -> DataFrame:
+    """Pairs of nodes with different roots: each member of a bucket with each leader of it."""
+    order = Window.partitionBy("band", "key").orderBy(F.xxhash64("node"), "node")
+    lead = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders).select(
+        "band", "key", F.struct("node", "root").alias("lead"))
+    return (placed.join(lead, ["band", "key"]).where("root != lead.root")
+            .select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")).distinct())
+
+
+def _narrowed(placed: DataFrame) -> DataFrame:
+    """Buckets of nodes that share two neighbouring bands, in place of buckets for one band each."""
+    own = placed.groupBy("node", "root").agg(F.collect_list(F.struct("band", "key")).alias("own"))  # one for each band
+    one = own.select("node", "root", "own", F.explode("own").alias("one"))
+    near = F.filter("own", lambda other: F.pmod(other["band"] - F.col("one.band"), F.lit(BANDS)).between(1, NEIGHBOURS))
+    return one.select("node", "root", "one", F.explode(near).alias("two")).select(
+        "node", "root", F.struct("one.band", F.col("two.band").alias("next")).alias("band"),
+        F.struct("one.key", F.col("two.key").alias("next")).alias("key"))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Class of each document: ``doc_id``, ``text_key`` (a hash of its text), ``class_id`` and ``is_first``.
 
@@ -219,32 +240,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
 
-    links, roots, turn = None, None, 0
-    while True:
-        placed = members.select("band", "key", "n", "node")
-        if roots is None:
-            placed = placed.withColumn("root", F.col("node"))
-        else:
-            placed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        order = Window.partitionBy("band", "key").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        leaders = F.when(F.col("n") <= SMALL_BUCKET, SMALL_BUCKET - 1).otherwise(LEADERS) if turn else F.lit(1)
-        lead = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders).select(
-            "band", "key", F.struct("node", "root").alias("lead"))
-        pairs = (placed.join(lead, ["band", "key"]).where("root != lead.root")
-                 .select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")).distinct())
-        found = stored(_similar(stored(pairs), texts, rarity, threshold))
-        if found.isEmpty():
-            if turn:
-                break
-            turn = 1
-            continue
-        links = found if links is None else links.unionByName(found)
-        roots = stored(components(links))
-        turn += 1
-    if roots is not None:
-        signed = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    else:
-        signed = signed.withColumn("root", F.col("node"))
+    links = stored(_similar(stored(_led(members.withColumn("root", F.col("node")), 1)), texts, rarity, threshold))
+    placed = members.join(stored(components(links)), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    small, large = placed.where(F.col("n") <= SMALL_BUCKET), placed.where(F.col("n") > SMALL_BUCKET)
+    pairs = _led(small, SMALL_BUCKET - 1).unionByName(_led(_narrowed(large), SMALL_BUCKET - 1)).distinct()
+    links = links.unionByName(stored(_similar(stored(pairs), texts, rarity, threshold)))
+    signed = signed.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = signed.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
     return signed.join(first, "root").select(
