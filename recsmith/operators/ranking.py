@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recsmith.operators.sampling import union_all
-
 
 def truth_lists(truth: DataFrame, user: str, item: str, items_col: str = "items") -> DataFrame:
     """Per user, every observed item sorted ascending, repeats kept, and its length ``n``."""
@@ -47,13 +45,15 @@ def average_precision_at_k(recs: DataFrame, truth: DataFrame, user: str, item: s
 
 def map_at_k(recs: DataFrame, truth: DataFrame, user: str, item: str, ks=(10, 500, 2000)) -> DataFrame:
     """``(k, map)``: sum of per-user AP@k over users with truth, divided by all users with recommendations."""
-    spark = recs.sparkSession
-    n_users = recs.select(user).distinct().count()
-    if n_users == 0:
-        return spark.createDataFrame([(int(k), 0.0) for k in ks], "k int, map double")
-    parts = [average_precision_at_k(recs, truth, user, item, k).agg(
-        F.lit(k).cast("int").alias("k"), F.coalesce(F.sum("ap"), F.lit(0.0)).alias("_sum")) for k in ks]
-    return union_all(parts).select("k", (F.col("_sum") / F.lit(float(n_users))).alias("map"))
+    sizes = truth.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
+    # Precision at a rank doesn't depend on later ranks, so one ranking serves all cut-offs.
+    gained = [F.sum(F.when((F.col("hit") == 1) & (F.col("rank") <= k), F.col("prec")).otherwise(F.lit(0.0))).alias(f"_s{i}")
+              for i, k in enumerate(ks)]
+    per_user = _hits(recs, truth, user, item, max(ks)).groupBy(user).agg(*gained).join(sizes, on=user, how="left")
+    means = [F.coalesce(F.sum(F.col(f"_s{i}") / F.least("_n", F.lit(k))) / F.count(F.lit(1)), F.lit(0.0)).alias("map")
+             for i, k in enumerate(ks)]
+    rows = F.array(*(F.struct(F.lit(k).cast("int").alias("k"), m) for k, m in zip(ks, means)))
+    return per_user.agg(rows.alias("_rows")).select(F.inline("_rows"))
 
 
 def mean_average_precision(recs: DataFrame, truth: DataFrame, user: str, item: str) -> DataFrame:
