@@ -19,7 +19,7 @@ def _linked(links: DataFrame, larger: bool) -> DataFrame:
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     moved = both.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"), F.col("a").alias("u"))
     if larger:
-        return moved.where("a > u").select("a", "b").where("a > b").distinct()
+        return moved.where("a > u and a > b").select("a", "b")
     own = least.select("a", F.col("m").alias("b"))
     return moved.select("a", "b").unionByName(own).where("a > b").distinct()
 

@@ -3,8 +3,8 @@
 A document is a weighted set of shingles (runs of five words): term frequency times inverse
 document frequency. Consistent weighted sampling draws shingles from it so that two
 documents draw the same one with the probability of their weighted Jaccard similarity.
-Draws are joined to bands; documents that share a band are candidates, and the exact
-weighted similarity of the texts decides.
+Draws are joined to bands; documents that share a band are candidates. Candidates whose draws
+mostly differ are dropped, and the exact weighted similarity of the texts decides on the rest.
 
 Texts that are equal word for word are one node from the start. In a band's bucket, members
 are compared with leaders, not with each other, so the work grows with the bucket and not with
@@ -45,6 +45,9 @@ CELLS = 1 << 18
 SMALL_BUCKET = 9
 #: A band is combined with so many that follow it. Of pairs with similarity 0.8, 97 % share such a combination.
 NEIGHBOURS = 3
+#: Texts are compared if the share of equal draws is at most so many standard deviations below the
+#: threshold. That leaves out one in 16,000 of the pairs with similarity 0.8, and nearly all with 0.4.
+DEVIATIONS = 4
 _TABLE = 1 << 16
 _PAIR_BYTES = 4 << 20
 
@@ -136,16 +139,17 @@ class Sampler:
         return _mixed(hashes[first] + step[first].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _bands(found: Shingles, rarity: np.ndarray, sampler: Sampler) -> np.ndarray:
-    """One row of band keys for each text that has a shingle."""
+def _bands(found: Shingles, rarity: np.ndarray, sampler: Sampler) -> tuple[np.ndarray, np.ndarray]:
+    """For each text that has a shingle a row of band keys, and a row with one byte of each draw."""
     full = np.flatnonzero(np.diff(found.offsets))
     offsets = np.append(found.offsets[full], len(found.hashes))
     log_weight = np.log(found.times * rarity[_cells(found.hashes)]).astype(np.float32)
-    keys = np.zeros((len(full), BANDS), np.uint64)
+    keys, draws = np.zeros((len(full), BANDS), np.uint64), np.zeros((len(full), BANDS * DRAWS), np.uint8)
     for k in range(BANDS * DRAWS if len(full) else 0):
-        band = k // DRAWS
-        keys[:, band] = _mixed(keys[:, band] * np.uint64(3) + sampler.draw(k, found.hashes, log_weight, offsets))
-    return keys.view(np.int64)
+        band, drawn = k // DRAWS, sampler.draw(k, found.hashes, log_weight, offsets)
+        keys[:, band] = _mixed(keys[:, band] * np.uint64(3) + drawn)
+        draws[:, k] = drawn & np.uint64(255)
+    return keys.view(np.int64), draws
 
 
 def _similarities(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndarray:
@@ -168,7 +172,7 @@ def _similarities(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.nda
 
 
 def _signed(docs: DataFrame, rarity) -> DataFrame:
-    """Each document's node (a digest of its words) and band keys."""
+    """Each document's node (a digest of its words), band keys and draws."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(BANDS * DRAWS)
@@ -176,15 +180,32 @@ def _signed(docs: DataFrame, rarity) -> DataFrame:
             found = shingles(part.column("text"))
             keys = np.zeros((len(part), BANDS), np.int64)
             full = np.diff(found.offsets) > 0
-            keys[full] = _bands(found, rarity.value, sampler)
+            keys[full], drawn = _bands(found, rarity.value, sampler)
+            draws = np.full(len(part), None, object)
+            draws[full] = [row.tobytes() for row in drawn]
             bands = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * BANDS, keys.ravel())
             bands = pc.if_else(pa.array(full), bands, pa.scalar(None, bands.type))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_key"), pa.array(found.digests, pa.binary()), bands],
-                ["doc_id", "text_key", "node", "bands"])
+                [part.column("doc_id"), part.column("text_key"), pa.array(found.digests, pa.binary()), bands,
+                 pa.array(draws, pa.binary())],
+                ["doc_id", "text_key", "node", "bands", "draws"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_id {kind}, text_key long, node binary, bands array<long>")
+    return docs.mapInArrow(sign, f"doc_id {kind}, text_key long, node binary, bands array<long>, draws binary")
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Those pairs of nodes that have enough equal draws for a similarity of ``threshold``."""
+    n = BANDS * DRAWS
+    least = n * threshold - DEVIATIONS * (n * threshold * (1 - threshold)) ** 0.5
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            one, two = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8).reshape(-1, n) for c in ("draws_a", "draws_b"))
+            yield part.select(["a", "b"]).filter(pa.array((one == two).sum(axis=1) >= least))
+
+    sides = [nodes.select(F.col("node").alias(s), F.col("draws").alias(f"draws_{s}")) for s in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "draws_a", "draws_b").mapInArrow(compare, "a binary, b binary")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
@@ -200,6 +221,14 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> Da
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+def _nearest_leaders(links: DataFrame) -> DataFrame:
+    """One ``root`` for each linked ``node``: of the nodes linked to it and itself, the one that leads most buckets."""
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("to")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("a").alias("to")))
+    rank = [F.struct(F.xxhash64(c).alias("place"), F.col(c).alias("node")) for c in ("node", "to")]
+    return both.groupBy("node").agg(F.min(F.least(*rank)).alias("root")).select("node", "root.node").toDF("node", "root")
+
+
 def _led(placed: DataFrame, leaders: int) -> DataFrame:
     """Pairs of nodes with different roots: each member of a bucket with each leader of it."""
     order = Window.partitionBy("band", "key").orderBy(F.xxhash64("node"), "node")
@@ -231,8 +260,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     context = docs.sparkSession.sparkContext
     rarity = context.broadcast(shingle_rarity(docs))
     signed = stored(_signed(docs, rarity))
-    nodes = signed.where("bands is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("bands").alias("bands"))
+    nodes = stored(signed.where("bands is not null").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("bands").alias("bands"), F.first("draws").alias("draws")))
     members = nodes.select("node", "doc", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, ["band", "key"]))
@@ -240,11 +269,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
 
-    links = stored(_similar(stored(_led(members.withColumn("root", F.col("node")), 1)), texts, rarity, threshold))
-    placed = members.join(stored(components(links)), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    pairs = stored(_likely(_led(members.withColumn("root", F.col("node")), 1), nodes, threshold))
+    links = stored(_similar(pairs, texts, rarity, threshold))
+    placed = members.join(_nearest_leaders(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     small, large = placed.where(F.col("n") <= SMALL_BUCKET), placed.where(F.col("n") > SMALL_BUCKET)
     pairs = _led(small, SMALL_BUCKET - 1).unionByName(_led(_narrowed(large), SMALL_BUCKET - 1)).distinct()
-    links = links.unionByName(stored(_similar(stored(pairs), texts, rarity, threshold)))
+    pairs = stored(_likely(pairs, nodes, threshold))
+    links = links.unionByName(stored(_similar(pairs, texts, rarity, threshold)))
     signed = signed.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = signed.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
