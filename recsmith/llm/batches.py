@@ -39,6 +39,24 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             start = stop
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew so that rows with the same number in ``column`` are never apart."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        group = batch.column(column).to_numpy()
+        start = int(np.searchsorted(group, group[-1]))  # of the last group, which may go on
+        if held and (start or held[-1].column(column)[-1].as_py() != group[0]):
+            yield pa.concat_batches([*held, batch.slice(0, start)])
+            held = []
+        elif start:
+            yield batch.slice(0, start)
+        held.append(batch.slice(start))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def filled(texts: pa.Array) -> pa.Array:
     """Texts with null as the empty text."""
     return pc.fill_null(texts.cast(pa.string()), "")

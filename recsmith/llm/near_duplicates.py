@@ -6,12 +6,12 @@ documents draw the same one with the probability of their weighted Jaccard simil
 Draws are joined to bands; documents that share a band are candidates. Candidates whose draws
 mostly differ are dropped, and the exact weighted similarity of the texts decides on the rest.
 
-Texts that are equal word for word are one node from the start. In a band's bucket, members
-are compared with leaders, not with each other, so the work grows with the bucket and not with
-its square. One leader joins most of a group of copies in a first pass; bands choose it
-alike, so that they agree on it. A second pass compares members that still belong to different
-classes. In buckets of up to nine these are all pairs. Larger ones mostly come from a passage that
-many texts share, so they are narrowed first to texts that share two bands.
+Texts that are equal word for word are one node from the start. Then each member of a band's
+bucket is compared with one leader, which joins most of a group of copies; bands choose it
+alike, so that they agree on it. Members that are in different classes after that are all
+compared by their draws, in blocks of bounded size. Texts are compared first for the most
+alike of these, which joins what is left of a group, and last for every pair whose classes still
+differ. So each pair that shares a band is either decided or in one class already.
 
 Document frequencies come from all documents. They are counted in a fixed number of hashed
 cells, which keeps the table small enough to send to every task at any size of input: it
@@ -28,10 +28,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recsmith.llm.batches import filled, runs, slices, words
+from recsmith.llm.batches import filled, runs, slices, whole_groups, words
 from recsmith.llm.components import components
 from recsmith.llm.tables import stored
 
@@ -41,15 +41,14 @@ SIMILARITY = 0.8
 #: share only a passage, at 0.4, mostly don't either, so few comparisons are in vain.
 BANDS, DRAWS = 20, 5
 CELLS = 1 << 18
-#: In buckets of up to so many texts all pairs are compared.
-SMALL_BUCKET = 9
-#: A band is combined with so many that follow it. Of pairs with similarity 0.8, 97 % share such a combination.
-NEIGHBOURS = 3
+#: Larger buckets are compared in blocks of about so many texts.
+BLOCK = 2048
 #: Texts are compared if the share of equal draws is at most so many standard deviations below the
 #: threshold. That leaves out one in 16,000 of the pairs with similarity 0.8, and nearly all with 0.4.
 DEVIATIONS = 4
 _TABLE = 1 << 16
 _PAIR_BYTES = 4 << 20
+_TILE_BYTES = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -194,10 +193,15 @@ def _signed(docs: DataFrame, rarity) -> DataFrame:
     return docs.mapInArrow(sign, f"doc_id {kind}, text_key long, node binary, bands array<long>, draws binary")
 
 
+def _least_equal(threshold: float) -> float:
+    """How many draws of two texts are equal at least if their similarity is ``threshold``."""
+    n = BANDS * DRAWS
+    return n * threshold - DEVIATIONS * (n * threshold * (1 - threshold)) ** 0.5
+
+
 def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Those pairs of nodes that have enough equal draws for a similarity of ``threshold``."""
-    n = BANDS * DRAWS
-    least = n * threshold - DEVIATIONS * (n * threshold * (1 - threshold)) ** 0.5
+    n, least = BANDS * DRAWS, _least_equal(threshold)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -221,31 +225,72 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> Da
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
-def _nearest_leaders(links: DataFrame) -> DataFrame:
-    """One ``root`` for each linked ``node``: of the nodes linked to it and itself, the one that leads most buckets."""
-    both = links.select(F.col("a").alias("node"), F.col("b").alias("to")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("a").alias("to")))
-    rank = [F.struct(F.xxhash64(c).alias("place"), F.col(c).alias("node")) for c in ("node", "to")]
-    return both.groupBy("node").agg(F.min(F.least(*rank)).alias("root")).select("node", "root.node").toDF("node", "root")
+def likely_pairs(draws: np.ndarray, root: np.ndarray, left: np.ndarray, right: np.ndarray, least: float, nearest: bool):
+    """Rows of ``left`` and of ``right`` with different roots and at least ``least`` equal draws, as two arrays.
+
+    ``nearest`` keeps one partner for each row on either side: the one with most equal draws.
+    """
+    found = [np.zeros((2, 0), np.int64)]
+    best, partner = np.zeros(len(right), np.uint32), np.zeros(len(right), np.int64)
+    step = max(1, _TILE_BYTES // max(draws.shape[1] * len(right), 1))
+    for some in (left[i : i + step] for i in range(0, len(left), step)):
+        # Four comparisons at a time: the bytes of a sum count up to 25 each, and the product adds them up.
+        equal = (draws[some][:, None] == draws[right]).view(np.uint32).sum(axis=2, dtype=np.uint32)
+        equal = (equal * np.uint32(0x01010101)) >> np.uint32(24)
+        equal[root[some][:, None] == root[right]] = 0
+        if not nearest:
+            a, b = np.nonzero(equal >= least)
+            found.append(np.stack([some[a], right[b]]))
+            continue
+        at, most = equal.argmax(axis=1), equal.max(axis=1)
+        found.append(np.stack([some, right[at]])[:, most >= least])
+        most = equal.max(axis=0)
+        partner = np.where(most > best, some[equal.argmax(axis=0)], partner)
+        best = np.maximum(best, most)
+    return np.concatenate([*found, np.stack([partner, right])[:, best >= least]], axis=1)
 
 
-def _led(placed: DataFrame, leaders: int) -> DataFrame:
-    """Pairs of nodes with different roots: each member of a bucket with each leader of it."""
-    order = Window.partitionBy("band", "key").orderBy(F.xxhash64("node"), "node")
-    lead = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders).select(
-        "band", "key", F.struct("node", "root").alias("lead"))
-    return (placed.join(lead, ["band", "key"]).where("root != lead.root")
-            .select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")).distinct())
+def _across(members: DataFrame, nodes: DataFrame, links: DataFrame, threshold: float, nearest: bool) -> DataFrame:
+    """Pairs of nodes that share a band, have enough equal draws and aren't in one class by ``links`` yet.
 
+    Members of the leader's class, which can be most of a bucket, are only compared with the others.
+    Both kinds are dealt to blocks, and a group of rows is a pair of blocks.
+    """
+    least = _least_equal(threshold)
+    placed = members.select("node", "band", "key", "lead").join(components(links), "node", "left")
+    placed = stored(placed.withColumn("root", F.coalesce("root", "node")))
+    bucket = placed.groupBy("band", "key").agg(
+        F.count("*").alias("n"), F.max(F.when(F.col("node") == F.col("lead"), F.col("root"))).alias("main"),
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").drop("low", "high")
+    others = placed.join(bucket.where(F.col("n") > BLOCK), ["band", "key"]).where("root != main").groupBy("band", "key").agg(
+        F.count("*").alias("n_others"))
+    bucket = bucket.join(others, ["band", "key"], "left").select(
+        "band", "key", "main", F.when(F.col("n") > BLOCK, F.ceil(F.col("n_others") / BLOCK)).otherwise(1).alias("blocks"),
+        F.when(F.col("n") > BLOCK, F.ceil((F.col("n") - F.col("n_others")) / BLOCK)).otherwise(0).alias("main_blocks"))
+    in_main = (F.col("root") == F.col("main")) & (F.col("main_blocks") > 0)
+    turn = F.xxhash64("node")
+    own = F.when(in_main, F.col("blocks") + F.pmod(turn, F.greatest("main_blocks", F.lit(1)))).otherwise(F.pmod(turn, F.col("blocks")))
+    met = F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks"))
+    rows = placed.join(bucket, ["band", "key"]).withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), met - 1))})
+    rows = rows.select("node", "root", F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
+                       (F.col("own") <= F.col("other")).alias("left"), (F.col("own") >= F.col("other")).alias("right"))
+    rows = rows.join(nodes.select("node", "draws"), "node").repartition("group").sortWithinPartitions("group")
 
-def _narrowed(placed: DataFrame) -> DataFrame:
-    """Buckets of nodes that share two neighbouring bands, in place of buckets for one band each."""
-    own = placed.groupBy("node", "root").agg(F.collect_list(F.struct("band", "key")).alias("own"))  # one for each band
-    one = own.select("node", "root", "own", F.explode("own").alias("one"))
-    near = F.filter("own", lambda other: F.pmod(other["band"] - F.col("one.band"), F.lit(BANDS)).between(1, NEIGHBOURS))
-    return one.select("node", "root", "one", F.explode(near).alias("two")).select(
-        "node", "root", F.struct("one.band", F.col("two.band").alias("next")).alias("band"),
-        F.struct("one.key", F.col("two.key").alias("next")).alias("key"))
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches, "group"):
+            draws = np.frombuffer(b"".join(part.column("draws").to_pylist()), np.uint8).reshape(-1, BANDS * DRAWS)
+            root = part.column("root").dictionary_encode().indices.to_numpy()
+            left, right = (part.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right"))
+            group = part.column("group").to_numpy()
+            cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+            found = [likely_pairs(draws, root, a + np.flatnonzero(left[a:b]), a + np.flatnonzero(right[a:b]), least, nearest)
+                     for a, b in zip(cuts, cuts[1:])]
+            one, two = np.concatenate(found, axis=1)
+            node = part.column("node")
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(one)), node.take(pa.array(two))], ["a", "b"])
+
+    pairs = rows.mapInArrow(compare, "a binary, b binary")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -263,19 +308,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     nodes = stored(signed.where("bands is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("bands").alias("bands"), F.first("draws").alias("draws")))
     members = nodes.select("node", "doc", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    lead = F.min(F.struct(F.xxhash64("node").alias("place"), "node"))["node"]
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("n"), lead.alias("lead")).where("n > 1").drop("n")
     members = stored(members.join(shared, ["band", "key"]))
     wanted = stored(members.select("node", F.col("doc.doc_id").alias("id"), F.col("doc.text_key").alias("k")).distinct())
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
 
-    pairs = stored(_likely(_led(members.withColumn("root", F.col("node")), 1), nodes, threshold))
-    links = stored(_similar(pairs, texts, rarity, threshold))
-    placed = members.join(_nearest_leaders(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    small, large = placed.where(F.col("n") <= SMALL_BUCKET), placed.where(F.col("n") > SMALL_BUCKET)
-    pairs = _led(small, SMALL_BUCKET - 1).unionByName(_led(_narrowed(large), SMALL_BUCKET - 1)).distinct()
-    pairs = stored(_likely(pairs, nodes, threshold))
-    links = links.unionByName(stored(_similar(pairs, texts, rarity, threshold)))
+    pairs = members.where("node != lead").select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
+    links = stored(_similar(stored(_likely(pairs, nodes, threshold)), texts, rarity, threshold))
+    for nearest in (True, False):
+        pairs = stored(_across(members, nodes, links, threshold, nearest))
+        links = links.unionByName(stored(_similar(pairs, texts, rarity, threshold)))
     signed = signed.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = signed.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))

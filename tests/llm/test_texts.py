@@ -126,6 +126,27 @@ def test_near_copies_share_a_class(spark):
     assert got == {**{i: i for i in range(30)}, **{100 + i: i for i in range(10)}, **{200 + i: 0 for i in range(50)}}
 
 
+def test_no_near_copy_is_lost_among_texts_with_the_same_passage(spark):
+    """Made-up pairs of near copies. All texts share a passage, so they meet in large buckets."""
+    pick = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(200))
+    texts = []
+    for i in range(200):
+        own = [f"o{i}x{k}" for k in range(20)]
+        at = pick.randrange(12)
+        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join([*own[:at], *(f'n{i}x{k}' for k in range(8)), *own[at + 8 :]])}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    rarity = near_duplicates.shingle_rarity(docs)
+    bands, _ = near_duplicates._bands(near_duplicates.shingles(pa.array(texts)), rarity, near_duplicates.Sampler(100))
+    one, two = np.triu_indices(len(texts), 1)
+    met = (bands[one] == bands[two]).any(axis=1)
+    one, two = one[met], two[met]
+    near = near_duplicates._similarities(pa.array(texts).take(pa.array(one)), pa.array(texts).take(pa.array(two)), rarity) >= 0.8
+    assert near.sum() > 100
+    assert [(a, b) for a, b in zip(one[near].tolist(), two[near].tolist()) if got[a] != got[b]] == []
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(50, i) for i in range(51, 80)] + [(30, 30)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
