@@ -61,7 +61,8 @@ def line_windows(text: str, min_words: int = MIN_WORDS) -> dict[int, list[tuple[
     least = -1
     for first, last in sorted(spans):  # both ends only grow, so most windows keep the minimum before them
         if not first <= least <= last:
-            least = min(range(first, last + 1), key=lambda i: (digests[i], -i))
+            # Blank lines never count: the next branch doesn't see them.
+            least = min((i for i in range(first, last + 1) if n_words[i]), key=lambda i: (digests[i], -i))
         else:
             least = min(least, last, key=lambda i: (digests[i], -i))
         found.setdefault(least, []).append((xxhash.xxh3_128_digest(b"".join(digests[first : last + 1])), first, last))

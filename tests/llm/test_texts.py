@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -126,6 +127,18 @@ def test_near_copies_share_a_class(spark):
     assert got == {**{i: i for i in range(30)}, **{100 + i: i for i in range(10)}, **{200 + i: 0 for i in range(50)}}
 
 
+def test_a_passage_has_one_fingerprint_whatever_stands_before_it():
+    """Made-up lines of 30 words; some are blank."""
+    pick = random.Random(6)
+    lines = ["", "", *(f"{w} " * 30 for w in "abcdefgh")]
+    for _ in range(2000):
+        text = [line.strip() for line in pick.choices(lines, k=6)]
+        for place, windows in line_dedup.line_windows("\n".join(text)).items():
+            for _, first, last in windows:
+                wanted = min((x for x in text[first : last + 1] if x), key=lambda x: xxhash.xxh3_128_digest(x))
+                assert text[place] == wanted
+
+
 def test_no_near_copy_is_lost_among_texts_with_the_same_passage(spark):
     """Made-up pairs of near copies. All texts share a passage, so they meet in large buckets."""
     pick = random.Random(8)
