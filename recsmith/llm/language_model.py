@@ -12,11 +12,11 @@ partitions by word, where the counts of all blocks meet and the seating is sampl
 block gets back what its pairs need. So a word in every sentence is one entry for each
 block, and only the totals of the few contexts ever reach the driver.
 
-Seating is sampled by Gibbs: a customer leaves and is seated again, given everyone else.
-Whether a customer sat alone follows from generalized Stirling numbers, so table counts are
-all that is kept. A partition scales its own tables up to estimate those of all words, as
-words are spread by a hash. Averages over samples give the predictive probabilities, which
-sum to one.
+Seating is sampled by Gibbs: in each turn all customers of a dish are seated again, given everyone
+else. Generalized Stirling numbers tell how likely each number of tables is, so table counts
+are all that is kept. What a partition has to know of all other words, the tables in each context,
+is summed over all partitions: first with one table for each pair, then as sampled with
+these sums. Averages over samples give the predictive probabilities, which sum to one.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ BURN_IN, SAMPLES = 10, 10
 CONCENTRATION = 1.0
 #: Texts whose words one partition of the model takes.
 PART_BYTES = 2 * SLICE_BYTES
-_EXACT = 256
+_EXACT, _GROUPS = 256, 16
 _END = xxhash.xxh3_64_intdigest(" ")  # the end of a text; no word is a blank
 
 
@@ -112,21 +112,19 @@ def _digested(docs: DataFrame, contexts: list[str], parts: int) -> DataFrame:
                                    f"doc_ids array<{kind}>, training binary, offsets binary, codes binary")
 
 
-def alone_table(discount: float, size: int = _EXACT) -> np.ndarray:
-    """Chance that one of c customers at t tables of a dish sits alone, for c and t up to ``size``.
+def log_seatings(discount: float, size: int = _EXACT) -> np.ndarray:
+    """Logarithm of the weight of all seatings of c customers at t tables, for c and t up to ``size``.
 
-    The ratio S(c-1, t-1) / S(c, t) of generalized Stirling numbers.
+    These are generalized Stirling numbers.
     """
     log_s = np.full((size + 1, size + 1), -np.inf)
     log_s[0, 0] = 0.0
     t = np.arange(1, size + 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
+    with np.errstate(divide="ignore"):
         for c in range(1, size + 1):
             stay = np.log(np.maximum(c - 1 - discount * t, 0)) + log_s[c - 1, 1:]
             log_s[c, 1:] = np.logaddexp(log_s[c - 1, :-1], stay)
-        alone = np.zeros_like(log_s)
-        alone[1:, 1:] = np.exp(log_s[:-1, :-1] - log_s[1:, 1:])
-    return np.nan_to_num(alone)
+    return log_s
 
 
 def discount_of(counts: np.ndarray) -> float:
@@ -138,86 +136,61 @@ def discount_of(counts: np.ndarray) -> float:
 class Dishes:
     """Customers and tables of many dishes, each in one restaurant."""
 
-    def __init__(self, discount: float, random: np.random.Generator, n: int):
+    def __init__(self, discount: float, random: np.random.Generator, customers: np.ndarray):
         self.discount, self.random = discount, random
-        self.alone = alone_table(discount)
-        self.customers, self.tables = np.zeros(n, np.int64), np.zeros(n, np.int64)
-
-    def enter(self, at: np.ndarray, fresh: np.ndarray) -> np.ndarray:
-        """Seat one customer at each of the dishes ``at``. ``fresh`` weighs a new table. Tells who opened one."""
-        old = self.customers[at] - self.discount * self.tables[at]
-        new = self.random.random(len(at)) * (fresh + old) < fresh
-        new |= self.customers[at] == 0
-        self.customers[at] += 1
-        self.tables[at] += new
-        return new
-
-    def leave(self, at: np.ndarray) -> np.ndarray:
-        """One customer of each dish leaves. Tells whose table that closed."""
-        c, t = self.customers[at], self.tables[at]
-        exact = c <= _EXACT
-        chance = self.discount * t / np.maximum(c, 1)  # of large dishes, this share of tables has one customer
-        chance[exact] = self.alone[c[exact], t[exact]]
-        gone = (self.random.random(len(at)) < chance) & (t > 1) | (c == 1)
-        self.customers[at] -= 1
-        self.tables[at] -= gone
-        return gone
-
-    def fill(self, counts: np.ndarray, fresh: np.ndarray) -> None:
-        """Seat all customers in turn; beyond the first 256 of a dish, in groups of a sixteenth."""
-        for n in range(min(int(counts.max(initial=0)), _EXACT)):
-            at = np.flatnonzero(counts > n)
-            self.enter(at, fresh[at])
-        while len(at := np.flatnonzero(counts > self.customers)):
-            some = np.minimum(counts[at] - self.customers[at], self.customers[at] // 16)
-            old = self.customers[at] - self.discount * self.tables[at]
-            self.tables[at] += self.random.binomial(some, fresh[at] / (fresh[at] + old))
-            self.customers[at] += some
-
-
-def seat(word: np.ndarray, context: np.ndarray, counts: np.ndarray, width: int, parts: int, seed: int):
+        self.weights = log_seatings(discount)
+        self.customers, self.tables = customers, np.minimum(customers, 1)
+
+    def reseat(self, fresh: np.ndarray) -> None:
+        """Seat all customers anew. ``fresh`` weighs a new table of each dish."""
+        self.tables = np.clip(self.tables, np.minimum(self.customers, 1), self.customers)
+        order = np.argsort(self.customers, kind="stable")
+        ends = np.searchsorted(self.customers[order], np.arange(_EXACT + 1), "right")
+        self.tables[order[: ends[1]]] = self.customers[order[: ends[1]]]
+        for c in 2 + np.flatnonzero(np.diff(ends[1:])):  # the number of tables is drawn by its exact chances
+            at = order[ends[c - 1] : ends[c]]
+            chance = self.weights[c, 1 : c + 1] + np.log(fresh[at])[:, None] * np.arange(1, c + 1)
+            chance = np.exp(chance - chance.max(axis=1, keepdims=True)).cumsum(axis=1)
+            self.tables[at] = 1 + (chance[:, :-1] <= self.random.random((len(at), 1)) * chance[:, -1:]).sum(axis=1)
+        at = order[ends[_EXACT] :]
+        c, t, fresh = self.customers[at], self.tables[at], fresh[at]
+        for turn in range(_GROUPS):  # of larger dishes, one group after another leaves and comes back
+            some = c * (turn + 1) // _GROUPS - c * turn // _GROUPS
+            # The discount is the share of tables with one customer.
+            t = np.maximum(t - self.random.binomial(some, self.discount * t / c), 1)
+            t = np.minimum(t + self.random.binomial(some, fresh / (fresh + c - self.discount * t)), c)
+        self.tables[at] = t
+
+
+def seat(word: np.ndarray, context: np.ndarray, counts: np.ndarray, everywhere: np.ndarray, seed: int):
     """Sample the seating of pairs with customers. Returns averages over samples:
 
-    customers less discounts of each pair, the same of each word in the parent, and the discounts
-    given up in each context and in the parent. ``parts`` scales sums over these words to all.
+    customers less discounts of each pair, the same of each word in the parent, the discounts
+    given up in each context and in the parent, and these words' part of ``everywhere``: totals of
+    all words, which are the number of words, tables in the parent, and tables in each context.
     """
     random = np.random.default_rng(seed)
-    n_words = int(word.max(initial=-1)) + 1
-    own = Dishes(discount_of(counts), random, len(counts))
-    total = np.bincount(word, counts, n_words)
-    everyone = max(total.sum() * parts, 1.0)
-    share = np.maximum(total, 0.5) / everyone
-    rooms = np.bincount(context, minlength=width) * parts
-    own.fill(counts, (CONCENTRATION + own.discount * rooms[context]) * share[word])
-    sent = np.bincount(word, own.tables, n_words).astype(np.int64)
-    top = Dishes(discount_of(sent), random, n_words)
-    fresh = np.full(n_words, top.discount)  # nearly every word has one table, and the base is uniform
-    top.fill(sent, fresh)
-    several = np.flatnonzero(counts > 1)
+    n_words, width = int(word.max(initial=-1)) + 1, len(everywhere) - 2
+    vocabulary, parent_tables, rooms = everywhere[0], everywhere[1], everywhere[2:]
+    own = Dishes(discount_of(counts), random, counts)
+    sent = np.bincount(word, minlength=n_words)
+    top = Dishes(discount_of(sent), random, sent)
+    fresh = (CONCENTRATION + top.discount * parent_tables) / (vocabulary + 1)
     pair_mass, word_mass = np.zeros(len(counts)), np.zeros(n_words)
-    lost, top_lost = np.zeros(width), 0.0
+    lost, top_lost, totals = np.zeros(width), 0.0, np.zeros(2 + width)
     for turn in range(BURN_IN + SAMPLES):
-        tables = top.tables.sum() * parts
-        share = (top.customers - top.discount * top.tables + (CONCENTRATION + top.discount * tables) / max(n_words * parts, 1))
-        share = share / (CONCENTRATION + top.customers.sum() * parts)
-        rooms = np.bincount(context, own.tables, width) * parts
-        change = -np.bincount(word[several], own.leave(several), n_words)
-        opened = own.enter(several, (CONCENTRATION + own.discount * rooms[context[several]]) * share[word[several]])
-        change = (change + np.bincount(word[several], opened, n_words)).astype(np.int64)
-        while change.any():
-            more, less = np.flatnonzero(change > 0), np.flatnonzero(change < 0)
-            top.enter(more, fresh[more])
-            top.leave(less)
-            change -= np.sign(change)
-        everywhere = np.arange(n_words)
-        top.leave(everywhere)
-        top.enter(everywhere, fresh)
+        share = (top.customers - top.discount * top.tables + fresh) / (CONCENTRATION + rooms.sum())
+        own.reseat((CONCENTRATION + own.discount * rooms[context]) * share[word])
+        top.customers = np.bincount(word, own.tables, n_words).astype(np.int64)
+        top.reseat(np.full(n_words, fresh))
         if turn >= BURN_IN:
+            tables = np.bincount(context, own.tables, width)
             pair_mass += (own.customers - own.discount * own.tables) / SAMPLES
             word_mass += (top.customers - top.discount * top.tables) / SAMPLES
-            lost += own.discount * np.bincount(context, own.tables, width) / SAMPLES
+            lost += own.discount * tables / SAMPLES
             top_lost += top.discount * top.tables.sum() / SAMPLES
-    return pair_mass, word_mass, lost, top_lost
+            totals += np.array([n_words, top.tables.sum(), *tables]) / SAMPLES
+    return pair_mass, word_mass, lost, top_lost, totals
 
 
 def _array(value: bytes | None, kind) -> np.ndarray:
@@ -228,8 +201,41 @@ def _joined(values: list[bytes], kind) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind)
 
 
-def _sampled(pairs: DataFrame, width: int, parts: int) -> DataFrame:
+def _summed(totals: DataFrame, size: int) -> np.ndarray:
+    """Sum of the arrays in the column ``totals``, place by place."""
+    out = np.zeros(size)
+    for row in totals.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("x")).collect():
+        out[row["pos"]] = row["x"]
+    return out
+
+
+def _tables_everywhere(pairs: DataFrame, width: int) -> np.ndarray:
+    """Totals of all words for ``seat``."""
+    everywhere = None
+    for _ in range(2):
+
+        def count(table: pa.Table) -> pa.Table:
+            table = table.sort_by("block")
+            size = _joined(table["sizes"].to_pylist(), np.uint8).astype(np.int64)
+            word = np.repeat(_joined(table["words"].to_pylist(), np.uint64), size)
+            counts = _joined(table["counts"].to_pylist(), np.uint32)
+            context = _joined(table["contexts"].to_pylist(), np.uint8).astype(np.int64)
+            known, word = np.unique(word[counts > 0], return_inverse=True)
+            every, pair = np.unique(word * width + context[counts > 0], return_inverse=True)
+            if everywhere is None:
+                totals = np.array([len(known), len(known), *np.bincount(every % width, minlength=width)], float)
+            else:
+                n = np.bincount(pair, counts[counts > 0], len(every)).astype(np.int64)
+                totals = seat(every // width, every % width, n, everywhere, table["part"][0].as_py())[-1]
+            return pa.table({"totals": pa.array([totals.tolist()], pa.list_(pa.float64()))})
+
+        everywhere = _summed(pairs.groupBy("part").applyInArrow(count, "totals array<double>"), 2 + width)
+    return everywhere
+
+
+def _sampled(pairs: DataFrame, width: int) -> DataFrame:
     """Seat each part's words. One row for each block gives back its pairs; one row (``block`` null) has totals."""
+    everywhere = _tables_everywhere(pairs, width)
 
     def sample(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
@@ -244,7 +250,7 @@ def _sampled(pairs: DataFrame, width: int, parts: int) -> DataFrame:
         seen = np.flatnonzero(counts)  # pairs of held-out texts only have no customers
         seen_word, seen_context = every[seen] // width, every[seen] % width
         trained, dense = np.unique(seen_word, return_inverse=True)
-        own, top, lost, top_lost = seat(dense, seen_context, counts[seen], width, parts, part)
+        own, top, lost, top_lost, _ = seat(dense, seen_context, counts[seen], everywhere, part)
         pair_mass, word_mass = np.zeros(len(every), np.float32), np.zeros(len(known), np.float32)
         pair_mass[seen], word_mass[trained] = own, top
         times = np.bincount(seen_word, counts[seen], len(known)).astype(np.uint32)
@@ -280,12 +286,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     contexts = frequent_words(docs.where("not held_out"))
     width = len(contexts) + 1
     blocks = stored(_digested(docs, contexts, parts))
-    model = stored(_sampled(blocks.where("part is not null").select("block", "part", "words", "sizes", "contexts", "counts"),
-                             width, parts))
-    totals = model.where("block is null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("x"))
-    sums_of = np.zeros(3 + 2 * width)
-    for row in totals.collect():
-        sums_of[row["pos"]] = row["x"]
+    model = stored(_sampled(blocks.where("part is not null").select("block", "part", "words", "sizes", "contexts", "counts"), width))
+    sums_of = _summed(model.where("block is null"), 3 + 2 * width)
     vocabulary, parent, parent_lost = sums_of[:3]
     customers, lost = sums_of[3 : 3 + width], sums_of[3 + width :]
     n = customers.sum()

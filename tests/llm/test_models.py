@@ -39,6 +39,25 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf001):
     assert (row[0] - row[1]) / row[2] > 0.1
 
 
+def test_scores_do_not_depend_on_which_words_share_a_partition(spark, monkeypatch):
+    """Made-up texts in which one word is a third of all."""
+    pick = random.Random(7)
+    texts = [" ".join("the" if pick.random() < 0.33 else f"w{int(pick.paretovariate(0.7)) % 5000}" for _ in range(200)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, i % 5 == 0) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    whole = {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(docs).collect()}
+    monkeypatch.setattr(language_model, "PART_BYTES", 5000)
+    parts = {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(docs).collect()}
+    assert max(abs(whole[i] - parts[i]) for i in whole) < 0.0075
+
+
+def test_numbers_of_tables_have_their_exact_chances():
+    """Four customers: weights of all seatings at one to four tables, multiplied out by hand for a discount of a half."""
+    dishes = language_model.Dishes(0.5, np.random.default_rng(1), np.full(200_000, 4))
+    dishes.reseat(np.full(200_000, 0.8))
+    weights = np.array([15 / 8, 15 / 4, 3, 1]) * 0.8 ** np.arange(1, 5)
+    assert np.allclose(np.bincount(dishes.tables, minlength=5)[1:] / 200_000, weights / weights.sum(), atol=0.005)
+
+
 def test_chances_of_all_words_sum_to_one(spark):
     """Texts of one word each: the words, an unknown one and the end are all that can come first."""
     known = [(i, "abc"[i % 3], False) for i in range(30)]
