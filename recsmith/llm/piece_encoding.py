@@ -4,7 +4,8 @@ A text is normalized first: at each place the longest source string of the vocab
 compiled character map is replaced. Every byte of the normal form remembers the source byte
 it comes from, so each piece can be projected back to the bytes of the original text.
 
-Words are encoded once for each slice of documents and kept for the next slices.
+The distinct words of a slice of documents are merged together: in each turn every word merges
+its best pair.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ from recsmith.llm.batches import chunks, filled, runs, slices, tokenizer_file
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Words kept by a Python worker: some 200 bytes each.
-KEPT_WORDS = 400_000
+#: Texts encoded at a time: a few hundred bytes of memory for each byte of them.
+PART_BYTES = 2 << 20
+#: Words of up to so many bytes are merged together, longer ones one by one.
+_SHORT = 32
+_NEVER = np.iinfo(np.int64).max
 _CUT = re.compile(" *[^ ]+| +")
 
 
@@ -160,13 +164,67 @@ class PieceVocabulary:
         self.within[self.byte[128:192]] = True
         self.spaced = np.array([p.type == p.NORMAL and p.piece.startswith(SPACE) for p in model.pieces])
         self.strips = rules.add_dummy_prefix or rules.remove_extra_whitespaces
-        self.known: dict[str, list[int]] = {}
+        # Every way to make a piece of two others: left id and right id as one number, and the id they make.
+        splits = {self.id[p[:k]] * len(spelled) + self.id[p[k:]]: i
+                  for p, i in normal.items() for k in range(1, len(p)) if p[:k] in normal and p[k:] in normal}
+        self.pairs = np.array(sorted(splits), np.int64)
+        self.made = np.array([splits[p] for p in self.pairs.tolist()], np.int64)
+        self.ranks = np.full(len(spelled), _NEVER)
+        self.ranks[list(normal.values())] = [self.rank[p] for p in normal]
+        self.letters = np.full(0x110000, -1, np.int32)
+        letters = {ord(p): i for p, i in normal.items() if len(p) == 1}
+        self.letters[list(letters)] = list(letters.values())
+        self.letters[32] = letters.get(ord(SPACE), -1)
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ids of the pieces that pairs of ids make; -1 for none."""
+        wanted = left.astype(np.int64) * len(self.lengths) + right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), self.made[at], -1)
+
+    def _encode_short(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words one after another, and how many each has. In each turn every word merges its best pair."""
+        letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
+        size = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(size)
+        n = len(letters)
+        symbol = np.append(self.letters[letters], -1)
+        following, previous = np.arange(1, n + 2), np.arange(-1, n)
+        following[ends - 1] = previous[ends - size] = n  # the place beyond each word
+        following[n] = previous[n] = n
+
+        def best(at: np.ndarray) -> np.ndarray:
+            """Rank and place, as one number, of the pairs that begin at these places."""
+            made = self._join(symbol[at], symbol[following[at]])
+            return np.where(made >= 0, self.ranks[made] << 32 | at, _NEVER)
+
+        order = best(np.arange(n))
+        while len(at := (least := np.minimum.reduceat(order, ends - size))[least < _NEVER] & 0xFFFFFFFF):
+            gone = following[at]
+            symbol[at] = self._join(symbol[at], symbol[gone])
+            symbol[gone], order[gone] = -2, _NEVER
+            following[at] = following[gone]
+            previous[following[at]] = at
+            order[at] = best(at)
+            before = previous[at]
+            before = before[before < n]
+            order[before] = best(before)
+        # What is left: pieces, and letters that the vocabulary lacks, as bytes.
+        symbol = symbol[:n]
+        here = np.where(symbol >= 0, 1, 0)
+        ids = symbol
+        if (lacking := np.flatnonzero(symbol == -1)).size:
+            spelled = [chr(c).encode() for c in letters[lacking].tolist()]
+            here[lacking] = [len(b) for b in spelled]
+            ids = np.repeat(symbol, here)
+            ids[ids == -1] = self.byte[np.frombuffer(b"".join(spelled), np.uint8)]
+        else:
+            ids = symbol[symbol >= 0]
+        return ids, np.add.reduceat(here, ends - size)
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word: its adjacent symbols are merged in the order of ranks, the leftmost first among equals."""
+    def _encode_long(self, word: str) -> list[int]:
+        """Ids of one word. A heap holds its mergeable pairs: the lowest rank first, then the leftmost."""
         rank = self.rank
-        if word in rank and len(word) < 3:
-            return [self.id[word]]
         symbols: list[str | None] = list(word)
         n = len(symbols)
         following, previous = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -185,14 +243,22 @@ class PieceVocabulary:
                     heappush(heap, (rank[p], i, p))
             if (h := previous[i]) >= 0 and (p := symbols[h] + pair) in rank:
                 heappush(heap, (rank[p], h, p))
-        ids: list[int] = []
-        for symbol in symbols:
-            if symbol is not None:
-                if symbol in rank:
-                    ids.append(self.id[symbol])
-                else:
-                    ids += self.byte[list(symbol.encode())].tolist()
-        return ids
+        return list(chain.from_iterable(
+            [self.id[s]] if s in rank else self.byte[list(s.encode())].tolist() for s in symbols if s is not None))
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words one after another, and how many each has. A word may begin with spaces."""
+        size = pc.binary_length(words).to_numpy(zero_copy_only=False)
+        short = (size > 0) & (size <= _SHORT)
+        count = np.zeros(len(words), np.int64)
+        ids, some = self._encode_short(words.filter(pa.array(short))) if short.any() else (np.zeros(0, np.int64), count[:0])
+        long = [self._encode_long(w.replace(" ", SPACE)) for w in words.filter(pa.array(~short)).to_pylist()]
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(long), np.int64)])
+        order = np.concatenate([np.flatnonzero(short), np.flatnonzero(~short)])
+        start = np.empty(len(words), np.int64)
+        count[order] = np.concatenate([some, np.fromiter(map(len, long), np.int64, len(long))])
+        start[order] = np.cumsum(count[order]) - count[order]
+        return ids[runs(start, count, np.arange(len(words)))].astype(np.int32), count
 
     def _normal(self, texts: pa.Array) -> tuple[pa.Array, dict[int, np.ndarray]]:
         """Normal forms, and alignments of those texts where it isn't one to one after the first space."""
@@ -219,18 +285,7 @@ class PieceVocabulary:
         texts = filled(texts)
         normal, origins = self._normal(texts)
         found = chunks(normal, "  ", _CUT.findall)
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        known, coded = self.known, []
-        for word in found.distinct.to_pylist():
-            ids = known.get(word)
-            if ids is None:
-                ids = self.encode_word(word.replace(" ", SPACE))
-                if len(word) < 64:
-                    known[word] = ids
-            coded.append(ids)
-        n = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter(chain.from_iterable(coded), np.int32, int(n.sum()))
+        flat, n = self.encode_words(found.distinct)
         # Each text's pieces and one more place, in the order of the texts.
         size = np.concatenate([[0], np.cumsum(n[found.codes])])[found.offsets]
         count, start = np.empty(len(texts), np.int64), np.empty(len(texts), np.int64)
@@ -293,7 +348,7 @@ def encode_pieces(docs: DataFrame, spec: bytes, text: str = "text", end: bool =
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = piece_vocabulary(shared.value)
-        for part in slices(batches, text):
+        for part in slices(batches, text, PART_BYTES):
             columns = [part.column(f.name) for f in keep]
             yield pa.RecordBatch.from_arrays(
                 [*columns, *vocabulary.encode(part.column(text), end)], [*(f.name for f in keep), "ids", "starts"])
