@@ -28,9 +28,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each slice hold at most ``limit`` bytes, or are a single text."""
+    """Cut batches so that the texts of each slice hold at most ``limit`` bytes, or are a single text.
+
+    Of a column of lists, the items count.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(sizes, dtype=np.int64), 0
         while start < len(sizes):
             before = ends[start - 1] if start else 0

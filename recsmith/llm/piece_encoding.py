@@ -364,7 +364,7 @@ def decode_pieces(docs: DataFrame, spec: bytes, ids: str = "ids", text: str = "d
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = piece_vocabulary(shared.value)
-        for part in batches:
+        for part in slices(batches, ids, PART_BYTES // 4):
             made = pa.array(vocabulary.decode(part.column(ids)), pa.string())
             yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in keep), made], [*(f.name for f in keep), text])
 

@@ -141,11 +141,13 @@ def nearest(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFra
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """Vectors in steps of 1/256, as integers, without those that lack a component or aren't finite."""
+def whole_vectors(vectors: DataFrame, *columns: str) -> DataFrame:
+    """Vectors in steps of 1/256, as integers, without those that lack a component or aren't finite.
+
+    ``columns`` are kept beside ``vec_id``."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col("embedding").isNotNull() & finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+        "vec_id", *columns, F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
