@@ -46,6 +46,25 @@ def latest_rating(df: DataFrame, keys=("user_key", "item_key"), ts: str = "ts",
     return per_time.groupBy(*keys).agg(F.max_by(rating, ts).alias(rating), F.max(ts).alias(ts))
 
 
+def merge_latest(stored: DataFrame, delivered: DataFrame, keys=("user_key", "item_key"), ts: str = "ts",
+                 rating: str = "rating") -> DataFrame:
+    """Newest rating per key of two tables, and what the delivered one changed.
+
+    ``change`` is 'new' for a key that isn't stored, 'updated' if the newest row differs from the newest
+    stored one, else 'kept'. Rows that are delivered again change nothing. Both tables meet in the two
+    hash aggregates of ``latest_rating``, so their order and repeats don't matter and no join is needed.
+    """
+    both = stored.select(*keys, ts, rating, F.col(rating).alias("_stored")).unionByName(
+        delivered.select(*keys, ts, rating, F.lit(None).cast("float").alias("_stored")))
+    per_time = both.groupBy(*keys, ts).agg(F.max(rating).alias(rating), F.max("_stored").alias("_stored"))
+    stored_ts = F.when(F.col("_stored").isNotNull(), F.col(ts))
+    newest = per_time.groupBy(*keys).agg(F.max_by(rating, ts).alias(rating), F.max_by("_stored", stored_ts).alias("_stored"),
+                                         F.max(stored_ts).alias("_stored_ts"), F.max(ts).alias(ts))
+    same = (F.col("_stored_ts") == F.col(ts)) & (F.col("_stored") == F.col(rating))
+    change = F.when(F.col("_stored_ts").isNull(), F.lit("new")).when(same, F.lit("kept")).otherwise(F.lit("updated"))
+    return newest.select(*keys, rating, ts, change.alias("change"))
+
+
 def user_time_dispersion(df: DataFrame, user: str = "user_key", ts: str = "ts") -> DataFrame:
     """Per user: ``n_ratings`` and ``ts_stddev`` (sample standard deviation, 0.0 for one row)."""
     return df.groupBy(user).agg(

@@ -82,6 +82,19 @@ def build_dictionaries(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
     return out
 
 
+def extended_ids(known: DataFrame, df: DataFrame, key: str) -> DataFrame:
+    """``(key, id)`` of a dictionary and of the keys in ``df`` that it lacks.
+
+    Known keys keep their ids, so a model trained with them stays usable. New keys get the
+    next ids in ascending binary order; without new keys the dictionary stays as it is.
+    """
+    new = df.select(F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct().join(known, "key", "left_anti")
+    last = known.agg(F.max("id")).first()[0]
+    following = 0 if last is None else last + 1
+    numbered = number_in_order(new, [F.col("key").asc()])
+    return known.select("key", "id").unionByName(numbered.select("key", (F.col("id") + F.lit(following)).cast("int").alias("id")))
+
+
 def encode(df: DataFrame, dictionary: DataFrame, key: str, id_col: str, hot: DataFrame | dict | None = None) -> DataFrame:
     """Attach the dense id of ``key``; an inner join, so keys missing from the dictionary drop.
 

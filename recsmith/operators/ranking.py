@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recsmith.operators.dictionary import number_in_order
+from recsmith.session import checkpointed
+
 
 def truth_lists(truth: DataFrame, user: str, item: str, items_col: str = "items") -> DataFrame:
     """Per user, every observed item sorted ascending, repeats kept, and its length ``n``."""
@@ -66,3 +69,36 @@ def mean_average_precision(recs: DataFrame, truth: DataFrame, user: str, item: s
     per_user = summed.join(sizes, on=user, how="inner").select(
         (F.col("_s") / F.col("_n").cast("double")).alias("ap"))
     return per_user.agg(F.count(F.lit(1)).alias("n_users"), F.coalesce(F.avg("ap"), F.lit(0.0)).alias("map"))
+
+
+def popular_unseen(scores: DataFrame, seen: DataFrame, user: str, item: str, k: int) -> DataFrame:
+    """The ``k`` items with the highest ``score`` that each user of ``seen`` hasn't seen, as ``(user, rank, item)``.
+
+    ``scores`` has one row per item; ties go to the smaller item. ``seen`` has distinct pairs. Users aren't paired
+    with all items: a user's list ends at most one place further down for each seen item above its end.
+    """
+    placed = number_in_order(scores.select(item, "score"), [F.col("score").desc(), F.col(item).asc()], "_place").select(item, "_place")
+    in_order = Window.partitionBy(user).orderBy("_place")
+    known = seen.join(placed, item).select(user, "_place").withColumn("_nth", F.row_number().over(in_order))
+    # Before the n-th seen item (places start at 0) lie place - n + 1 unseen ones.
+    above = checkpointed(known.where(F.col("_place") - F.col("_nth") + 1 < k).select(user, "_place"))
+    ends = seen.select(user).distinct().join(above.groupBy(user).agg(F.count(F.lit(1)).alias("_n")), user, "left")
+    places = ends.select(user, F.explode(F.sequence(F.lit(0), F.coalesce("_n", F.lit(0)).cast("int") + F.lit(k - 1))).alias("_place"))
+    lists = places.join(above, [user, "_place"], "left_anti").join(placed, "_place")
+    return lists.withColumn("rank", F.row_number().over(in_order)).select(user, "rank", item)
+
+
+def precision_and_ndcg(recs: DataFrame, truth: DataFrame, user: str, item: str, k: int) -> DataFrame:
+    """``(n_users, precision, ndcg)`` of the first ``k`` recommendations, averaged over the users with truth.
+
+    Precision is hits / k. The gain of a hit at a position is 1 / log2(position + 1), and its sum is divided by that
+    of a list whose first places are all hits, as many as the user has distinct relevant items, ``k`` at most.
+    """
+    truth = truth.select(user, item).distinct()
+    hits = recs.where(F.col("rank") <= k).join(truth, [user, item], "left_semi").groupBy(user).agg(
+        F.count(F.lit(1)).alias("_hits"), F.sum(1 / F.log2(F.col("rank") + 1.0)).alias("_gain"))
+    best = F.aggregate(F.sequence(F.lit(1), F.least("_n", F.lit(k)).cast("int")), F.lit(0.0), lambda a, p: a + 1 / F.log2(p + 1.0))
+    users = truth.groupBy(user).agg(F.count(F.lit(1)).alias("_n")).join(hits, user, "left")
+    none = F.lit(0.0)
+    return users.agg(F.count(F.lit(1)).alias("n_users"), F.avg(F.coalesce(F.col("_hits") / k, none)).alias("precision"),
+                     F.avg(F.coalesce(F.col("_gain") / best, none)).alias("ndcg"))

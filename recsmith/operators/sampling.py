@@ -17,17 +17,30 @@ def stratum_fraction(col: str, fractions: dict[float, float]) -> Column:
     return expr.otherwise(F.lit(0.0)) if expr is not None else F.lit(0.0)
 
 
+def with_draw(df: DataFrame, seed: int, name: str = "_draw") -> DataFrame:
+    """Add a random number from 0 to 1 that follows from the row's values, the seed and which of its repeats it is.
+
+    So a split is the same for any partitioning and on every retry, and repeats of a row still fall
+    independently. Repeats are counted with a partial aggregate and then made again.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    numbered = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).select(*columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_nth"))
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, F.col("_nth")), 11) / F.lit(float(1 << 53))
+    return numbered.select(*columns, drawn.alias(name))
+
+
 def stratified_sample(df: DataFrame, col: str, fractions: dict[float, float], seed: int) -> DataFrame:
     """Bernoulli sample per stratum: each row is kept independently with its stratum's fraction.
 
     The stratum value is compared as a number, so float rating columns match double keys.
     """
-    return df.where(F.rand(seed) < stratum_fraction(col, fractions))
+    return with_draw(df, seed).where(F.col("_draw") < stratum_fraction(col, fractions)).drop("_draw")
 
 
 def with_bernoulli_side(df: DataFrame, fraction: float, seed: int, side: str = "side", first: str = "train", second: str = "test") -> DataFrame:
-    """Label each row ``first`` with probability ``fraction``, else ``second`` (one pass)."""
-    return df.withColumn(side, F.when(F.rand(seed) < F.lit(float(fraction)), F.lit(first)).otherwise(F.lit(second)))
+    """Label each row ``first`` with probability ``fraction``, else ``second`` (see ``with_draw``)."""
+    chosen = F.when(F.col("_draw") < F.lit(float(fraction)), F.lit(first)).otherwise(F.lit(second))
+    return with_draw(df, seed).withColumn(side, chosen).drop("_draw")
 
 
 def holdout_except(df: DataFrame, train: DataFrame) -> DataFrame:

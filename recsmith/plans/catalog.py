@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recsmith.plans import approx, demand, lines, movies, product, recommender, reviews, streams
+from recsmith.plans import approx, backtests, demand, lines, movies, product, recommender, reviews, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -99,6 +99,16 @@ JOBS: dict[str, Job] = {
     "fit_movie_als": recommender.fit_movie_als,
     "fit_movie_als_nonnegative": recommender.fit_movie_als_nonnegative,
     "refresh_movie_factors": recommender.refresh_movie_factors,
+    "recommend_to_new_users": movies.recommend_to_new_users,
+    # deliveries, backtests and trials
+    "merge_delivered_ratings": lines.merge_delivered_ratings,
+    "backtest_movie_recommender": backtests.backtest_movie_recommender,
+    "backtest_demand_forecast": backtests.backtest_demand_forecast,
+    "forecast_next_week_demand": demand.forecast_next_week_demand,
+    "compare_cleaning_strategies": recommender.compare_cleaning_strategies,
+    # these two take the path of delivered files (JSON Lines, CSV with a header) instead of a folder of tables
+    "train_review_recommender": reviews.train_review_recommender,
+    "trial_demand_regressors": demand.trial_demand_regressors,
     # streaming
     "stream_ingest_rating_lines": streams.stream_ingest_rating_lines,
     "stream_latest_rating_upsert": streams.stream_latest_rating_upsert,

@@ -7,6 +7,7 @@ fit Spark ML pipelines (feature assembler + regressor) and save them whole.
 
 from __future__ import annotations
 
+import datetime
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from recsmith.operators import features as feat
 from recsmith.operators import metrics, profile, regression, sampling
 from recsmith.session import checkpointed, new_run_folder
-from recsmith.sources import sinks
+from recsmith.sources import sinks, text
 from recsmith.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -256,12 +257,16 @@ def fit_demand_tree(spark: SparkSession, folder: str) -> DataFrame:
     return _scored_test(spark, folder, "tree", "fit_demand_tree")
 
 
-def tune_all(train: DataFrame) -> list[regression.TuningResult]:
-    """Cross-validate the four families; their searches run at the same time from four threads."""
+def tune_all(train: DataFrame, grids: dict | None = None) -> list[regression.TuningResult]:
+    """Cross-validate the four families; their searches run at the same time from four threads.
+
+    ``grids`` gives a grid and a number of folds for each family.
+    """
+    grids = grids or regression.GRIDS
     train = train.select(*feat.DEMAND_FEATURES, feat.DEMAND_LABEL).persist()
     try:
         with ThreadPoolExecutor(max_workers=len(regression.FAMILIES)) as pool:
-            return list(pool.map(lambda family: regression.cross_validate(train, family), regression.FAMILIES))
+            return list(pool.map(lambda family: regression.cross_validate(train, family, *grids[family]), regression.FAMILIES))
     finally:
         train.unpersist()
 
@@ -359,3 +364,74 @@ def promote_best_demand_model(spark: SparkSession, folder: str) -> DataFrame:
     again = evaluate_saved_models(spark, test_path, {best["family"]: promoted}).collect()[0]
     return spark.createDataFrame([(best["family"], float(best["rmse"]), float(again["rmse"]))],
                                  "family string, rmse_before double, rmse_after double")
+
+
+def trial_demand_regressors(spark: SparkSession, path: str, grids: dict | None = None) -> DataFrame:
+    """Quick trial of the four regressor families on a delivered CSV with a header row.
+
+    Columns are found by name and their null counts reported. Complete rows are split 70/30, each family is tuned
+    over a small grid and refitted, and its error on the test rows is returned beside that of its folds.
+    """
+    df = text.read_csv_inferred(spark, path)
+    report = sinks.write_report(profile.null_counts(df), f"{new_run_folder(spark, 'trial_demand_regressors')}/nulls")
+    log.info("null counts of the columns read written to %s", report)
+    marked = split_rows(df.where(feat.has_all(feat.DEMAND_FEATURES)))
+    train, test = (marked.where(F.col("side") == side) for side in ("train", "test"))
+    tuned = tune_all(train, grids or regression.TRIAL_GRIDS)
+    scored = [r.best_model.transform(test).select(F.lit(r.family).alias("family"), feat.DEMAND_LABEL, "prediction") for r in tuned]
+    errors = {r["family"]: r for r in metrics.regression_metrics(sampling.union_all(scored), feat.DEMAND_LABEL, by=("family",)).collect()}
+    n_train, n_test, rows = train.count(), test.count(), []
+    for result in tuned:
+        params, cv_rmse = min(result.candidates, key=lambda c: c[1])
+        held = errors.get(result.family, {"rmse": None, "mae": None, "r2": None})
+        rows.append((result.family, params, cv_rmse, n_train, n_test, held["rmse"], held["mae"], held["r2"]))
+    return spark.createDataFrame(rows, "family string, params string, cv_rmse double, n_train bigint, n_test bigint, rmse double, mae double, r2 double")
+
+
+def calendar_features(day: str = "dteday"):
+    """The features that follow from a day, by name. Holidays aren't known ahead, so there are none."""
+    weekday = F.dayofweek(day) - 1
+    return {"season": F.quarter(day), "yr": F.year(day) - 2021, "mnth": F.month(day), "holiday": F.lit(0), "weekday": weekday,
+            "workingday": weekday.between(1, 5).cast("int")}
+
+
+def forecast_week(rows: DataFrame, start) -> DataFrame:
+    """Expected count for each hour of the seven days from ``start``, learned from ``rows``.
+
+    The weather is assumed to be the mean of the learned rows of the same month, or of all if there are none.
+    """
+    weather = ["temp", "hum", "weathersit"]
+    means = rows.groupBy("mnth").agg(*[F.avg(c).alias(c) for c in weather])  # twelve rows at most
+    overall = rows.agg(*[F.avg(c).alias(c) for c in weather]).first()
+    hours = rows.sparkSession.range(7 * 24).select(
+        F.date_add(F.lit(start), F.expr("cast(id div 24 as int)")).alias("dteday"), (F.col("id") % 24).cast("int").alias("hr"))
+    asked = hours.withColumns(calendar_features()).join(F.broadcast(means), "mnth", "left")
+    asked = asked.withColumns({c: F.coalesce(F.col(c), F.lit(overall[c])) for c in weather})
+    model = regression.fit(rows, "gbt", **regression.BEST_PARAMS["gbt"])
+    return model.transform(asked).select("dteday", "hr", *weather, F.col("prediction").alias("forecast"))
+
+
+def forecast_next_week_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rentals must a zone expect in each hour of the coming week?
+
+    The last known week is forecast first, from earlier records only, which shows how far the forecast can be
+    trusted; its error is reported. ``actual`` is the mean count of the zones in that hour.
+    """
+    usable = feat.has_all(feat.DEMAND_FEATURES) & ~F.isnan("temp") & ~F.isnan("hum")
+    rows = checkpointed(demand(spark, folder).where(usable).select("dteday", *feat.DEMAND_FEATURES, feat.DEMAND_LABEL))
+    actual = rows.groupBy("dteday", "hr").agg(F.avg("cnt").alias("actual"))
+    last = rows.agg(F.max("dteday")).first()[0]
+    out = "phase string, dteday date, hr int, temp double, hum double, weathersit double, forecast double, actual double"
+    if last is None:
+        return spark.createDataFrame([], out)
+    day = datetime.timedelta(days=1)
+    earlier = rows.where(F.col("dteday") < F.lit(last - 6 * day))
+    weeks = [forecast_week(rows, last + day).withColumn("phase", F.lit("next"))]
+    if earlier.head(1):
+        week = checkpointed(forecast_week(earlier, last - 6 * day).withColumn("phase", F.lit("check")))
+        errors = metrics.regression_metrics(rows.join(week.select("dteday", "hr", "forecast"), ["dteday", "hr"]), "cnt", "forecast")
+        path = sinks.write_report(errors, f"{new_run_folder(spark, 'forecast_next_week_demand')}/checked_week")
+        log.info("error of the checked week written to %s: %s", path, errors.first())
+        weeks.append(week)
+    return sampling.union_all(weeks).join(actual, ["dteday", "hr"], "left").select(
+        "phase", "dteday", "hr", "temp", "hum", "weathersit", "forecast", "actual")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recsmith.operators import factors, ranking
+from recsmith.operators import als, factors, ranking
+from recsmith.session import checkpointed
 from recsmith.sources.tables import read_table
 
 TOP_K = 10
@@ -180,6 +181,22 @@ def recommend_unseen_titles(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "rank", "movie_id", "score", "title")
 
 
+def recommend_to_new_users(spark: SparkSession, folder: str, reg: float = als.DEFAULT_REG) -> DataFrame:
+    """Top 10 unseen movies for users who joined after the factor model was saved, without training again.
+
+    A new user's vector is the one that fits their own ratings best with the saved movie vectors held fixed.
+    Users without a rated movie that the model knows get no list.
+    """
+    new = _ratings(spark, folder).join(_users(spark, folder), "user_id", "left_anti").select(
+        "user_id", "movie_id", F.col("rating").cast("double").alias("rating"))
+    new = checkpointed(new)
+    movie_f = _movies_f(spark, folder).select("movie_id", F.col("features").cast("array<double>").alias("features"))
+    rank = movie_f.select(F.max(F.size("features"))).first()[0] or 1
+    vectors = checkpointed(als.solved_side(new, movie_f, "user_id", "movie_id", rank, reg))
+    recs = factors.recommend(vectors, movie_f, TOP_K, "user_id", "movie_id", exclude=new.select("user_id", "movie_id").distinct())
+    return recs.join(_titles(spark, folder), on="movie_id", how="left").select("user_id", "rank", "movie_id", "score", "title")
+
+
 def top_rated_movies_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's ten best-rated movies (highest rating per movie, ties by id) with titles."""
     best = _ratings(spark, folder).groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating"))

@@ -244,15 +244,20 @@ def lookup_item_keys(spark: SparkSession, folder: str, ids: list[int] | None = N
     return dictionary.lookup_ids(items, ids, "item_id").select("item_id", "item_key")
 
 
+def training_sides(complete: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stratified training sample, and every distinct row that equals none of it."""
+    marked = checkpointed(sampling.with_draw(complete, TRAIN_SEED))
+    train = marked.where(F.col("_draw") < sampling.stratum_fraction("rating", TRAIN_FRACTIONS)).drop("_draw")
+    return train, sampling.holdout_except(marked.drop("_draw"), train)
+
+
 def split_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Stratified 80 % training sample per rating level and its set-difference holdout.
 
     The holdout is written as headerless CSV; train and test sizes are logged.
     """
     complete = complete_product_ratings(spark, folder)
-    marked = checkpointed(complete.withColumn("_u", F.rand(TRAIN_SEED)))
-    train = marked.where(F.col("_u") < sampling.stratum_fraction("rating", TRAIN_FRACTIONS)).drop("_u")
-    test = sampling.holdout_except(marked.drop("_u"), train)
+    train, test = training_sides(complete)
     path = sinks.write_headerless_csv(test, f"{new_run_folder(spark, 'split_product_ratings')}/holdout")
     result = train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
     result = checkpointed(result.select("side", "item_key", "user_key", "rating", "ts"))
