@@ -9,9 +9,11 @@ mostly differ are dropped, and the exact weighted similarity of the texts decide
 Texts that are equal word for word are one node from the start. Then each member of a band's
 bucket is compared with one leader, which joins most of a group of copies; bands choose it
 alike, so that they agree on it. Members that are in different classes after that are all
-compared by their draws, in blocks of bounded size. Texts are compared first for the most
-alike of these, which joins what is left of a group, and last for every pair whose classes still
-differ. So each pair that shares a band is either decided or in one class already.
+compared by their draws, in blocks of bounded size. Those with enough equal draws belong to one
+family, and all texts of a family that aren't in one class yet meet once, again in blocks, where
+their exact similarities are one matrix product. Comparing returns no pairs, only as many
+links as connect what belongs together. So each pair that shares a band is either decided or in
+one class already, and a large family of texts that are just not similar enough costs no rows.
 
 Document frequencies come from all documents. They are counted in a fixed number of hashed
 cells, which keeps the table small enough to send to every task at any size of input: it
@@ -49,6 +51,9 @@ DEVIATIONS = 4
 _TABLE = 1 << 16
 _PAIR_BYTES = 4 << 20
 _TILE_BYTES = 1 << 20
+#: Texts of a large family are compared in blocks of about so many bytes.
+FAMILY_BYTES = 2 << 20
+_COLUMNS = 1024
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -225,72 +230,138 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> Da
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
-def likely_pairs(draws: np.ndarray, root: np.ndarray, left: np.ndarray, right: np.ndarray, least: float, nearest: bool):
-    """Rows of ``left`` and of ``right`` with different roots and at least ``least`` equal draws, as two arrays.
-
-    ``nearest`` keeps one partner for each row on either side: the one with most equal draws.
-    """
+def spanning_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows and columns of a truth table that its true places connect: fewer than both together."""
     found = [np.zeros((2, 0), np.int64)]
-    best, partner = np.zeros(len(right), np.uint32), np.zeros(len(right), np.int64)
-    step = max(1, _TILE_BYTES // max(draws.shape[1] * len(right), 1))
-    for some in (left[i : i + step] for i in range(0, len(left), step)):
+    open_rows, open_columns = near.any(axis=1), near.any(axis=0)
+    while open_rows.any():
+        rows = np.flatnonzero(open_rows)[:1]
+        open_rows[rows] = False
+        while len(rows):  # first the columns that the new rows reach, then the rows that those reach
+            columns = np.flatnonzero(open_columns & near[rows].any(axis=0))
+            if not len(columns):
+                break
+            found.append(np.stack([rows[near[np.ix_(rows, columns)].argmax(axis=0)], columns]))
+            open_columns[columns] = False
+            rows = np.flatnonzero(open_rows & near[:, columns].any(axis=1))
+            found.append(np.stack([rows, columns[near[np.ix_(rows, columns)].argmax(axis=1)]]))
+            open_rows[rows] = False
+    return tuple(np.concatenate(found, axis=1))
+
+
+def equal_draws(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many draws each row of ``left`` shares with each row of ``right``."""
+    out = np.empty((len(left), len(right)), np.uint8)
+    step = max(1, _TILE_BYTES // max(right.size, 1))
+    for start in range(0, len(left), step):
         # Four comparisons at a time: the bytes of a sum count up to 25 each, and the product adds them up.
-        equal = (draws[some][:, None] == draws[right]).view(np.uint32).sum(axis=2, dtype=np.uint32)
-        equal = (equal * np.uint32(0x01010101)) >> np.uint32(24)
-        equal[root[some][:, None] == root[right]] = 0
-        if not nearest:
-            a, b = np.nonzero(equal >= least)
-            found.append(np.stack([some[a], right[b]]))
-            continue
-        at, most = equal.argmax(axis=1), equal.max(axis=1)
-        found.append(np.stack([some, right[at]])[:, most >= least])
-        most = equal.max(axis=0)
-        partner = np.where(most > best, some[equal.argmax(axis=0)], partner)
-        best = np.maximum(best, most)
-    return np.concatenate([*found, np.stack([partner, right])[:, best >= least]], axis=1)
+        equal = (left[start : start + step, None] == right).view(np.uint32).sum(axis=2, dtype=np.uint32)
+        out[start : start + step] = (equal * np.uint32(0x01010101)) >> np.uint32(24)
+    return out
 
 
-def _across(members: DataFrame, nodes: DataFrame, links: DataFrame, threshold: float, nearest: bool) -> DataFrame:
-    """Pairs of nodes that share a band, have enough equal draws and aren't in one class by ``links`` yet.
+def similarities(found: Shingles, weight: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each text of ``left`` with each of ``right``; ``weight`` is that of one shingle.
 
-    Members of the leader's class, which can be most of a bucket, are only compared with the others.
-    Both kinds are dealt to blocks, and a group of rows is a pair of blocks.
+    A shingle that occurs k times is k different ones, so that what two texts share is a matrix product.
     """
-    least = _least_equal(threshold)
-    placed = members.select("node", "band", "key", "lead").join(components(links), "node", "left")
-    placed = stored(placed.withColumn("root", F.coalesce("root", "node")))
-    bucket = placed.groupBy("band", "key").agg(
-        F.count("*").alias("n"), F.max(F.when(F.col("node") == F.col("lead"), F.col("root"))).alias("main"),
-        F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").drop("low", "high")
-    others = placed.join(bucket.where(F.col("n") > BLOCK), ["band", "key"]).where("root != main").groupBy("band", "key").agg(
-        F.count("*").alias("n_others"))
-    bucket = bucket.join(others, ["band", "key"], "left").select(
-        "band", "key", "main", F.when(F.col("n") > BLOCK, F.ceil(F.col("n_others") / BLOCK)).otherwise(1).alias("blocks"),
-        F.when(F.col("n") > BLOCK, F.ceil((F.col("n") - F.col("n_others")) / BLOCK)).otherwise(0).alias("main_blocks"))
+    texts = np.concatenate([left, right])
+    entry = runs(found.offsets[:-1], np.diff(found.offsets), texts)
+    times = found.times[entry]
+    row = np.repeat(np.repeat(np.arange(len(texts)), np.diff(found.offsets)[texts]), times)
+    nth = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+    entry = np.repeat(entry, times)
+    total = np.bincount(row, weight[entry], len(texts))
+    _, column = np.unique(_mixed(found.hashes[entry] + nth.astype(np.uint64)), return_inverse=True)
+    one = row < len(left)
+    both = (np.bincount(column[one], minlength=len(column)) > 0) & (np.bincount(column[~one], minlength=len(column)) > 0)
+    keep = both[column]
+    row, entry, one, column = row[keep], entry[keep], one[keep], (np.cumsum(both) - 1)[column[keep]]
+    shared = np.zeros((len(left), len(right)))
+    order = np.argsort(column, kind="stable")
+    cuts = np.searchsorted(column[order], np.arange(0, int(both.sum()) + _COLUMNS, _COLUMNS))
+    for a, b in zip(cuts, cuts[1:]):
+        at = order[a:b]
+        mine, theirs = at[one[at]], at[~one[at]]
+        sides = np.zeros((len(left), _COLUMNS)), np.zeros((len(right), _COLUMNS))
+        sides[0][row[mine], column[mine] % _COLUMNS] = weight[entry[mine]]
+        sides[1][row[theirs] - len(left), column[theirs] % _COLUMNS] = 1
+        shared += sides[0] @ sides[1].T
+    return shared / np.maximum(total[: len(left), None] + total[len(left) :] - shared, 1e-9)
+
+
+def _across(members: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """Rows that let all members of a bucket meet that aren't in one class by ``links`` yet.
+
+    ``members`` has ``node``, the bucket's ``key`` and a ``size``. Buckets above the ``limit`` are dealt to blocks. Members of
+    the largest class, which can be most of a bucket, are only compared with the others. A ``group`` is a pair of
+    blocks, and ``left`` and ``right`` tell which of them a row is in.
+    """
+    placed = stored(members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    sizes = placed.groupBy("key", "root").agg(F.sum("size").alias("size")).groupBy("key").agg(
+        F.count("*").alias("classes"), F.sum("size").alias("all"), F.max(F.struct("size", "root")).alias("main")).where("classes > 1")
+    large = F.col("all") > limit
+    sizes = sizes.select(
+        "key", F.col("main.root").alias("main"), F.when(large, F.ceil((F.col("all") - F.col("main.size")) / limit)).otherwise(1).alias("blocks"),
+        F.when(large, F.ceil(F.col("main.size") / limit)).otherwise(0).alias("main_blocks"))
     in_main = (F.col("root") == F.col("main")) & (F.col("main_blocks") > 0)
     turn = F.xxhash64("node")
     own = F.when(in_main, F.col("blocks") + F.pmod(turn, F.greatest("main_blocks", F.lit(1)))).otherwise(F.pmod(turn, F.col("blocks")))
     met = F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks"))
-    rows = placed.join(bucket, ["band", "key"]).withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), met - 1))})
-    rows = rows.select("node", "root", F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
+    rows = placed.join(sizes, "key").withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), met - 1))})
+    return rows.select("node", "root", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
                        (F.col("own") <= F.col("other")).alias("left"), (F.col("own") >= F.col("other")).alias("right"))
-    rows = rows.join(nodes.select("node", "draws"), "node").repartition("group").sortWithinPartitions("group")
+
+
+def _linked(rows: DataFrame, payload: str, near_of) -> DataFrame:
+    """Links between members of different classes, a spanning set for each group: never more than its rows.
+
+    ``near_of(column)`` prepares a batch and gives a function that tells for two sets of its rows which are near.
+    """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in whole_groups(batches, "group"):
-            draws = np.frombuffer(b"".join(part.column("draws").to_pylist()), np.uint8).reshape(-1, BANDS * DRAWS)
+        for part in whole_groups(slices(batches, payload), "group"):
+            near = near_of(part.column(payload))
             root = part.column("root").dictionary_encode().indices.to_numpy()
             left, right = (part.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right"))
-            group = part.column("group").to_numpy()
+            group, found = part.column("group").to_numpy(), []
             cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
-            found = [likely_pairs(draws, root, a + np.flatnonzero(left[a:b]), a + np.flatnonzero(right[a:b]), least, nearest)
-                     for a, b in zip(cuts, cuts[1:])]
-            one, two = np.concatenate(found, axis=1)
+            for a, b in zip(cuts, cuts[1:]):
+                one, two = a + np.flatnonzero(left[a:b]), a + np.flatnonzero(right[a:b])
+                apart = root[one][:, None] != root[two]
+                if apart.any():
+                    row, column = spanning_links(near(one, two) & apart)
+                    found.append(np.stack([one[row], two[column]]))
+            one, two = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
             node = part.column("node")
             yield pa.RecordBatch.from_arrays([node.take(pa.array(one)), node.take(pa.array(two))], ["a", "b"])
 
-    pairs = rows.mapInArrow(compare, "a binary, b binary")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a binary, b binary")
+
+
+def _families(members: DataFrame, nodes: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Links between nodes that share a band and have enough equal draws, for nodes in different classes by ``links``."""
+    least = _least_equal(threshold)
+
+    def near_of(column: pa.Array):
+        draws = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * DRAWS)
+        return lambda one, two: equal_draws(draws[one], draws[two]) >= least
+
+    buckets = members.select("node", F.xxhash64("band", "key").alias("key"), F.lit(1).alias("size"))
+    return _linked(_across(buckets, links, BLOCK).join(nodes.select("node", "draws"), "node"), "draws", near_of)
+
+
+def _within_families(families: DataFrame, texts: DataFrame, links: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Links between nodes of one family (by the links ``families``) whose texts are similar."""
+
+    def near_of(column: pa.Array):
+        found = shingles(column)
+        weight = rarity.value[_cells(found.hashes)].astype(np.float64)
+        return lambda one, two: similarities(found, weight, one, two) >= threshold
+
+    sizes = texts.select("node", F.octet_length("text").cast("long").alias("size"))
+    members = components(links.unionByName(families)).withColumnRenamed("root", "key").join(sizes, "node")
+    return _linked(_across(members, links, FAMILY_BYTES).join(texts, "node"), "text", near_of)
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -317,9 +388,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
 
     pairs = members.where("node != lead").select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
     links = stored(_similar(stored(_likely(pairs, nodes, threshold)), texts, rarity, threshold))
-    for nearest in (True, False):
-        pairs = stored(_across(members, nodes, links, threshold, nearest))
-        links = links.unionByName(stored(_similar(pairs, texts, rarity, threshold)))
+    families = stored(_families(members, nodes, links, threshold))
+    links = links.unionByName(stored(_within_families(families, texts, links, rarity, threshold)))
     signed = signed.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = signed.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
