@@ -130,13 +130,19 @@ class Sampler:
         self.log_c = np.log(random.gamma(2, 1, (draws, _TABLE))).astype(np.float32)
         self.beta = random.random((draws, _TABLE), np.float32)
         self.factor = random.integers(1, 1 << 62, draws, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.room: list[np.ndarray] | None = None
 
     def draw(self, k: int, hashes: np.ndarray, log_weight: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Draw k of each text, as a hash of the shingle and its quantized weight; every text needs a shingle."""
-        at = (hashes * self.factor[k]) >> np.uint64(48)
-        r, beta = self.r[k][at], self.beta[k][at]
-        step = np.floor(log_weight / r + beta)
-        score = self.log_c[k][at] - r * (step - beta + 1)
+        if self.room is None or len(self.room[0]) != len(hashes):  # the same arrays serve all draws of a slice
+            self.room = [np.empty(len(hashes), kind) for kind in (np.uint64, np.float32, np.float32, np.float32)]
+        place, r, score, step = self.room
+        at = np.right_shift(np.multiply(hashes, self.factor[k], out=place), np.uint64(48), out=place).view(np.int64)
+        np.take(self.r[k], at, out=r, mode="clip")
+        np.take(self.beta[k], at, out=score, mode="clip")
+        np.floor(np.add(np.divide(log_weight, r, out=step), score, out=step), out=step)
+        np.multiply(np.add(np.subtract(step, score, out=score), np.float32(1), out=score), r, out=score)
+        np.subtract(np.take(self.log_c[k], at, out=r, mode="clip"), score, out=score)
         least = np.minimum.reduceat(score, offsets[:-1])
         hit = np.flatnonzero(score == np.repeat(least, np.diff(offsets)))
         first = hit[np.searchsorted(hit, offsets[:-1])]
@@ -347,7 +353,7 @@ def _families(members: DataFrame, nodes: DataFrame, links: DataFrame, threshold:
         draws = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * DRAWS)
         return lambda one, two: equal_draws(draws[one], draws[two]) >= least
 
-    buckets = members.select("node", F.xxhash64("band", "key").alias("key"), F.lit(1).alias("size"))
+    buckets = members.select("node", "key", F.lit(1).alias("size"))
     return _linked(_across(buckets, links, BLOCK).join(nodes.select("node", "draws"), "node"), "draws", near_of)
 
 
@@ -378,15 +384,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     signed = stored(_signed(docs, rarity))
     nodes = stored(signed.where("bands is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("bands").alias("bands"), F.first("draws").alias("draws")))
-    members = nodes.select("node", "doc", F.posexplode("bands").alias("band", "key"))
-    lead = F.min(F.struct(F.xxhash64("node").alias("place"), "node"))["node"]
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n"), lead.alias("lead")).where("n > 1").drop("n")
-    members = stored(members.join(shared, ["band", "key"]))
-    wanted = stored(members.select("node", F.col("doc.doc_id").alias("id"), F.col("doc.text_key").alias("k")).distinct())
+    # Only the node and one number for band and key are shuffled; the leader is the node with the smallest hash.
+    place = F.xxhash64("node")
+    members = nodes.select("node", F.posexplode("bands").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("place")).where("n > 1").drop("n")
+    members = stored(members.join(shared, "key"))
+    lead = members.where(place == F.col("place")).groupBy("key").agg(F.min("node").alias("lead"))
+    wanted = stored(members.select("node").distinct().join(nodes, "node").select(
+        F.col("node"), F.col("doc.doc_id").alias("id"), F.col("doc.text_key").alias("k")))
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
 
-    pairs = members.where("node != lead").select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
+    pairs = members.join(lead, "key").where("node != lead").select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
     links = stored(_similar(stored(_likely(pairs, nodes, threshold)), texts, rarity, threshold))
     families = stored(_families(members, nodes, links, threshold))
     links = links.unionByName(stored(_within_families(families, texts, links, rarity, threshold)))
