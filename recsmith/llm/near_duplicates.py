@@ -7,10 +7,11 @@ Draws are joined to bands; documents that share a band are candidates. Candidate
 mostly differ are dropped, and the exact weighted similarity of the texts decides on the rest.
 
 Texts that are equal word for word are one node from the start. Then each member of a band's
-bucket is compared with one leader, which joins most of a group of copies; bands choose it
-alike, so that they agree on it. Members that are in different classes after that are all
-compared by their draws, in blocks of bounded size. Those with enough equal draws belong to one
-family, and all texts of a family that aren't in one class yet meet once, again in blocks, where
+bucket is compared with one leader by its draws; bands choose the leader alike, so that they agree
+on it. Members with enough equal draws belong to one family, which joins most of a group of copies,
+and members that are in different families after that are all compared by their draws, in blocks
+of bounded size. Only texts with a family are fetched. Their exact similarity to the leader makes
+classes, and all texts of a family that aren't in one class yet meet once, again in blocks, where
 their exact similarities are one matrix product. Comparing returns no pairs, only as many
 links as connect what belongs together. So each pair that shares a band is either decided or in
 one class already, and a large family of texts that are just not similar enough costs no rows.
@@ -358,7 +359,7 @@ def _families(members: DataFrame, nodes: DataFrame, links: DataFrame, threshold:
 
 
 def _within_families(families: DataFrame, texts: DataFrame, links: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Links between nodes of one family (by the links ``families``) whose texts are similar."""
+    """Links between nodes of one family (by the links ``families``) whose texts are similar, but in different classes by ``links``."""
 
     def near_of(column: pa.Array):
         found = shingles(column)
@@ -366,7 +367,7 @@ def _within_families(families: DataFrame, texts: DataFrame, links: DataFrame, ra
         return lambda one, two: similarities(found, weight, one, two) >= threshold
 
     sizes = texts.select("node", F.octet_length("text").cast("long").alias("size"))
-    members = components(links.unionByName(families)).withColumnRenamed("root", "key").join(sizes, "node")
+    members = components(families).withColumnRenamed("root", "key").join(sizes, "node")
     return _linked(_across(members, links, FAMILY_BYTES).join(texts, "node"), "text", near_of)
 
 
@@ -390,14 +391,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     shared = members.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("place")).where("n > 1").drop("n")
     members = stored(members.join(shared, "key"))
     lead = members.where(place == F.col("place")).groupBy("key").agg(F.min("node").alias("lead"))
-    wanted = stored(members.select("node").distinct().join(nodes, "node").select(
-        F.col("node"), F.col("doc.doc_id").alias("id"), F.col("doc.text_key").alias("k")))
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
-    texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
 
     pairs = members.join(lead, "key").where("node != lead").select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
-    links = stored(_similar(stored(_likely(pairs, nodes, threshold)), texts, rarity, threshold))
-    families = stored(_families(members, nodes, links, threshold))
+    likely = stored(_likely(pairs, nodes, threshold))
+    families = likely.unionByName(stored(_families(members, nodes, likely, threshold)))
+    # Only texts that have a likely partner are fetched.
+    wanted = families.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    wanted = stored(wanted.select(F.col("node"), F.col("doc.doc_id").alias("id"), F.col("doc.text_key").alias("k")))
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
+    texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
+    links = stored(_similar(likely, texts, rarity, threshold))
     links = links.unionByName(stored(_within_families(families, texts, links, rarity, threshold)))
     signed = signed.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = signed.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
