@@ -146,7 +146,8 @@ def base_failed(texts: Texts) -> np.ndarray:
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """Rules by rejections for their cost, measured on at most ``sample_rows`` documents, best first."""
+    """Rules by rejections for their cost, best first. They are measured on some ``sample_rows`` documents from all
+    parts of the table, where they lie; only the sums are sent."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -157,7 +158,8 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
                 rejected = int(rule.rejects(texts.take(rows)).sum())
                 yield pa.RecordBatch.from_pydict({"rule": [i], "rejected": [rejected], "s": [time.perf_counter() - began]})
 
-    sample = docs.select("text").limit(sample_rows).mapInArrow(measure, "rule long, rejected long, s double")
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = docs.select("text").sample(share, seed=7).mapInArrow(measure, "rule long, rejected long, s double")
     found = sample.groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("s").alias("s")).collect()
     value = {r["rule"]: r["rejected"] / max(r["s"], 1e-9) for r in found}
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-value.get(i, 0.0), i)))

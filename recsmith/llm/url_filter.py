@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recsmith.session import checkpointed
+from recsmith.llm.tables import stored
 
 #: Verdict, host and path; a rule holds for subdomains too.
 RULES = (
@@ -83,20 +83,25 @@ def with_features(urls: DataFrame) -> DataFrame:
 class UrlModel:
     """Boosted trees over lexical features and shares of blocked URLs."""
 
-    def __init__(self, labelled: DataFrame, trees: int = TREES, depth: int = DEPTH):
+    def __init__(self, labelled: DataFrame, trees: int = TREES, depth: int = DEPTH, training_rows: int = TRAINING_ROWS):
         """``labelled`` has features and ``label`` (1: block). One half gives the shares, the other trains the trees,
-        so the trees see shares of URLs other than their own."""
+        so the trees see shares of URLs other than their own. All rows of the first half count; of the other,
+        some ``training_rows`` are taken."""
         half = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2))
         counted, trained = labelled.where(half == 0), labelled.where(half == 1)
+        n = trained.count()
+        if n > training_rows:
+            turn = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30))
+            trained = trained.where(turn < int((1 << 30) * training_rows / n))
         self.share = counted.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
         self.tables = [
-            counted.groupBy(g).agg(((F.sum("label") + PRIOR * self.share) / (F.count("*") + PRIOR)).alias(f"{g}_share"))
+            stored(counted.groupBy(g).agg(((F.sum("label") + PRIOR * self.share) / (F.count("*") + PRIOR)).alias(f"{g}_share")))
             for g in _GROUPS
         ]
         columns = [*_NUMBERS, *(f"{g}_share" for g in _GROUPS)]
         steps = [VectorAssembler(inputCols=columns, outputCol="features"),
                  GBTClassifier(maxIter=trees, maxDepth=depth, seed=7)]
-        self.model = Pipeline(stages=steps).fit(self._shared(trained))
+        self.model = Pipeline(stages=steps).fit(stored(self._shared(trained)))
 
     def _shared(self, urls: DataFrame) -> DataFrame:
         joined = reduce(lambda df, gt: df.join(gt[1], gt[0], "left"), zip(_GROUPS, self.tables), urls)
@@ -121,10 +126,7 @@ def judge_urls(pages: DataFrame, rules=RULES, training_rows: int = TRAINING_ROWS
     if not 0 < blocked < n:
         method = urls.withColumn("prediction", F.lit(0.0))
     else:
-        if n > training_rows:
-            turn = F.pmod(F.xxhash64("url", "page_id"), F.lit(1 << 30))
-            labelled = labelled.where(turn < int((1 << 30) * training_rows / n))
-        model = UrlModel(checkpointed(with_features(labelled).drop("listed")))
+        model = UrlModel(with_features(labelled).drop("listed"), training_rows=training_rows)
         method = model.blocked(with_features(urls))
     other = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return method.select("page_id", "host", "path", F.col("listed.rule").alias("rule"),
