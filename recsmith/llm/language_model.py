@@ -1,31 +1,33 @@
 """Text scoring with a hierarchical Pitman-Yor language model.
 
-A word's context is the nearest of the most frequent words before it in its text. Such a
-word tells the language and the phrase that the text is in, and there are only a few, so
-every context has data. Each context is a restaurant; all of them share one parent, whose
-own base is uniform over the vocabulary and one unknown word. Customers are word
-occurrences, and each table in a context sends one customer to the parent.
-
-Work is arranged around words. Documents are digested in blocks: every block lists its
-distinct (word, context) pairs, and documents become lists of pair numbers. Pairs go to
-partitions by word, where the counts of all blocks meet and the seating is sampled; each
-block gets back what its pairs need. So a word in every sentence is one entry for each
-block, and only the totals of the few contexts ever reach the driver.
+A word's context is the nearest of many frequent words before it in its text, in most cases the
+previous word. How many words serve as contexts grows with the texts. Each context is a
+restaurant; all of them share one parent, whose own base is uniform over the vocabulary and one
+unknown word. Customers are word occurrences, and each table in a context sends one customer to
+the parent.
+
+Work is arranged around pairs of a word and its context. Documents are digested in blocks: every
+block lists its distinct pairs, and documents become lists of pair numbers. Pairs go to parts of the
+model by word, where the counts of all blocks meet and the seating is sampled; each block gets back
+what its pairs need. The most frequent words have pairs with all contexts: theirs are spread
+over all parts by context, and only the totals of these few words and of the contexts reach the driver.
 
 Seating is sampled by Gibbs: in each turn all customers of a dish are seated again, given everyone
 else. Generalized Stirling numbers tell how likely each number of tables is, so table counts
-are all that is kept. What a partition has to know of all other words, the tables in each context,
-is summed over all partitions: first with one table for each pair, then as sampled with
-these sums. Averages over samples give the predictive probabilities, which sum to one.
+are all that is kept. What a part has to know of all others, the tables in each context and
+those of the spread words, is summed over all parts: first with one table for each pair, then as
+sampled with these sums. Averages over samples give the predictive probabilities, which sum to one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,11 @@ from pyspark.sql import functions as F
 from recsmith.llm.batches import SLICE_BYTES, filled, runs, slices, sums, words
 from recsmith.llm.tables import stored
 
-CONTEXT_WORDS = 16
+#: Words that serve as contexts, for each unit of the cube root of the texts' bytes. Totals of each context
+#: go to every task, so their number has to grow more slowly than the texts.
+CONTEXT_WORDS = 50
+#: The most frequent words, whose pairs are spread over all parts of the model.
+SPREAD_WORDS = 255
 BURN_IN, SAMPLES = 10, 10
 CONCENTRATION = 1.0
 #: Texts whose words one partition of the model takes.
@@ -42,66 +48,85 @@ _EXACT, _GROUPS = 256, 16
 _END = xxhash.xxh3_64_intdigest(" ")  # the end of a text; no word is a blank
 
 
-def frequent_words(docs: DataFrame, n: int = CONTEXT_WORDS) -> list[str]:
+def frequent_words(docs: DataFrame, n: int) -> list[str]:
     """The n most frequent words. Slices report only what may be among them, so little is shuffled."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = words(filled(part.column("text")), lower=True)
             often = np.bincount(found.codes, minlength=len(found.distinct))
-            top = np.argsort(-often, kind="stable")[: 8 * n]
+            top = np.argsort(-often, kind="stable")[: 2 * n + 100]
             yield pa.RecordBatch.from_pydict({"word": found.distinct.take(pa.array(top)), "n": often[top]})
 
     summed = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r["word"] for r in summed.orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed numbers, with all first bytes before all second ones: high bytes are mostly zero."""
+    values = np.ascontiguousarray(values)
+    return zstandard.ZstdCompressor(1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def _unpacked(packed: bytes, kind) -> np.ndarray:
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _hashes(names: list[str]) -> np.ndarray:
+    return np.array([*map(xxhash.xxh3_64_intdigest, names), _END], np.uint64)
+
+
 def _digested(docs: DataFrame, contexts: list[str], parts: int) -> DataFrame:
     """Blocks of documents: one row with the documents (``part`` null) and one for each part of the model.
 
-    Binary columns hold arrays. ``codes`` number the pairs of a block in the order of its parts.
+    Binary columns hold packed arrays. ``codes`` number the pairs of a block in the order of its parts.
     """
     width = len(contexts) + 1
+    number = np.min_scalar_type(width)
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
+        place = {w: i for i, w in enumerate(contexts)}
         for batch in slices(batches, "text"):
             found = words(filled(batch.column("text")), lower=True)
             n_docs, n_words = len(batch), np.diff(found.offsets)
             names = found.distinct.to_pylist()
-            hashes = np.array([*map(xxhash.xxh3_64_intdigest, names), _END], np.uint64)
             # Each text is its words and one end.
             offsets = found.offsets + np.arange(n_docs + 1)
             codes = np.full(offsets[-1], len(names), np.int64)
             codes[runs(offsets[:-1], n_words, np.arange(n_docs))] = found.codes
             # The context: the last frequent word before a token, in the same text.
-            place = {w: i for i, w in enumerate(contexts)}
-            kind = np.array([*(place.get(w, -1) for w in names), -1])[codes]
-            at = np.arange(len(codes))
+            kinds = np.array([*(place.get(w, -1) for w in names), -1])
+            kind, at = kinds[codes], np.arange(len(codes))
             last = np.concatenate([[-1], np.maximum.accumulate(np.where(kind >= 0, at, -1))])[: len(codes)]
             begin = np.repeat(offsets[:-1], np.diff(offsets))
             context = np.where(last >= begin, kind[last], width - 1)
-            # Words in the order of model parts, then of hashes.
-            part = (hashes >> np.uint64(32)).astype(np.int64) * parts >> 32
-            order = np.lexsort((hashes, part))
+            # Pairs in the order of model parts, then of the words' hashes.
+            hashes = _hashes(names)
+            order = np.argsort(hashes)
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
-            pairs, codes = np.unique(rank[codes] * width + context, return_inverse=True)
+            spread = (kinds >= 0) & (kinds < SPREAD_WORDS)
+            spread[-1] = True
+            part = ((hashes >> np.uint64(32)).astype(np.int64) * parts >> 32)[codes]
+            part = np.where(spread[codes], (part + context) % parts, part)
+            pairs, codes = np.unique((part * len(order) + rank[codes]) * width + context, return_inverse=True)
             training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             counts = np.bincount(codes, np.repeat(training, np.diff(offsets)), len(pairs)).astype(np.uint32)
-            word, context = pairs // width, (pairs % width).astype(np.uint8)
+            word, context = pairs // width, (pairs % width).astype(number)
             used, size = np.unique(word, return_counts=True)
-            hashes, part = hashes[order][used], part[order][used]
-            rows = [(None, None, None, None, None, batch.column("doc_id").to_pylist(), training.tobytes(),
-                     offsets.astype(np.int64).tobytes(), codes.astype(np.uint32).tobytes())]
+            part, hashes = used // len(order), hashes[order][used % len(order)]
+            rows = [(None, None, None, None, None, batch.column("doc_id").to_pylist(), _packed(training),
+                     _packed(offsets.astype(np.int64)), _packed(codes.astype(np.uint32)))]
             cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts + 1)).tolist()
             ends = np.concatenate([[0], np.cumsum(size)])
             for a, b in zip(cuts, cuts[1:]):
                 own = slice(ends[a], ends[b])
-                rows.append((int(part[a]), hashes[a:b].tobytes(), size[a:b].astype(np.uint8).tobytes(),
-                             context[own].tobytes(), counts[own].tobytes(), None, None, None, None))
-            kinds = [pa.int64(), *[pa.binary()] * 4, pa.list_(batch.schema.field("doc_id").type), *[pa.binary()] * 3]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                rows.append((int(part[a]), _packed(hashes[a:b]), _packed(size[a:b].astype(number)),
+                             _packed(context[own]), _packed(counts[own]), None, None, None, None))
+            types = [pa.int64(), *[pa.binary()] * 4, pa.list_(batch.schema.field("doc_id").type), *[pa.binary()] * 3]
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows), types)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block] * len(rows)), *columns],
                 ["block", "part", "words", "sizes", "contexts", "counts", "doc_ids", "training", "offsets", "codes"])
@@ -162,114 +187,112 @@ class Dishes:
         self.tables[at] = t
 
 
-def seat(word: np.ndarray, context: np.ndarray, counts: np.ndarray, everywhere: np.ndarray, seed: int):
-    """Sample the seating of pairs with customers. Returns averages over samples:
-
-    customers less discounts of each pair, the same of each word in the parent, the discounts
-    given up in each context and in the parent, and these words' part of ``everywhere``: totals of
-    all words, which are the number of words, tables in the parent, and tables in each context.
-    """
-    random = np.random.default_rng(seed)
-    n_words, width = int(word.max(initial=-1)) + 1, len(everywhere) - 2
-    vocabulary, parent_tables, rooms = everywhere[0], everywhere[1], everywhere[2:]
-    own = Dishes(discount_of(counts), random, counts)
-    sent = np.bincount(word, minlength=n_words)
-    top = Dishes(discount_of(sent), random, sent)
-    fresh = (CONCENTRATION + top.discount * parent_tables) / (vocabulary + 1)
-    pair_mass, word_mass = np.zeros(len(counts)), np.zeros(n_words)
-    lost, top_lost, totals = np.zeros(width), 0.0, np.zeros(2 + width)
-    for turn in range(BURN_IN + SAMPLES):
-        share = (top.customers - top.discount * top.tables + fresh) / (CONCENTRATION + rooms.sum())
-        own.reseat((CONCENTRATION + own.discount * rooms[context]) * share[word])
-        top.customers = np.bincount(word, own.tables, n_words).astype(np.int64)
-        top.reseat(np.full(n_words, fresh))
-        if turn >= BURN_IN:
-            tables = np.bincount(context, own.tables, width)
-            pair_mass += (own.customers - own.discount * own.tables) / SAMPLES
-            word_mass += (top.customers - top.discount * top.tables) / SAMPLES
-            lost += own.discount * tables / SAMPLES
-            top_lost += top.discount * top.tables.sum() / SAMPLES
-            totals += np.array([n_words, top.tables.sum(), *tables]) / SAMPLES
-    return pair_mass, word_mass, lost, top_lost, totals
-
-
-def _array(value: bytes | None, kind) -> np.ndarray:
-    return np.frombuffer(value or b"", kind)
-
-
-def _joined(values: list[bytes], kind) -> np.ndarray:
-    return np.frombuffer(b"".join(values), kind)
+@dataclass
+class Everywhere:
+    """Totals of all parts: distinct words, tables in the parent, tables in each context, and the
+    customers that each spread word has in the parent."""
+
+    vocabulary: float
+    parent_tables: float
+    rooms: np.ndarray
+    spread: np.ndarray
+
+
+class Part:
+    """The pairs of one part of the model, from the lists of all blocks."""
+
+    def __init__(self, blocks: list[dict], spread: np.ndarray, width: int):
+        number = np.min_scalar_type(width)
+        self.blocks, self.width = sorted(blocks, key=lambda b: b["block"]), width
+        self.words, self.sizes, self.contexts, counts = (
+            [_unpacked(b[c], k) for b in self.blocks]
+            for c, k in (("words", np.uint64), ("sizes", number), ("contexts", number), ("counts", np.uint32)))
+        self.known, self.word = np.unique(np.concatenate(self.words), return_inverse=True)
+        pairs = np.repeat(self.word, np.concatenate(self.sizes)) * width + np.concatenate(self.contexts)
+        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
+        self.counts = np.bincount(self.pair, np.concatenate(counts), len(self.pairs)).astype(np.int64)
+        # Pairs of held-out texts only have no customers.
+        self.seen = np.flatnonzero(self.counts)
+        self.trained, self.dish = np.unique(self.pairs[self.seen] // width, return_inverse=True)
+        self.room = self.pairs[self.seen] % width
+        # The place of each word among the spread ones, from 1; 0 for all others.
+        order = np.argsort(spread)
+        at = order[np.minimum(np.searchsorted(spread, self.known, sorter=order), len(spread) - 1)]
+        self.spread = np.where(spread[at] == self.known, at + 1, 0)
+
+    def seat(self, everywhere: Everywhere, seed: int) -> Seating:
+        """Sample the seating and average over samples."""
+        random = np.random.default_rng(seed)
+        n_words, rooms = len(self.trained), everywhere.rooms
+        spread = self.spread[self.trained]
+        alone = spread == 0
+        counts = self.counts[self.seen]
+        own = Dishes(discount_of(counts), random, counts)
+        sent = np.bincount(self.dish, minlength=n_words)
+        top = Dishes(discount_of(sent[alone]), random, sent[alone])
+        fresh = (CONCENTRATION + top.discount * everywhere.parent_tables) / (everywhere.vocabulary + 1)
+        mass = everywhere.spread[spread - 1].astype(float)  # of spread words, other parts have customers too
+        out = Seating(np.zeros(len(counts)), np.zeros(n_words), np.zeros(self.width), np.zeros(self.width), 0.0, 0.0,
+                      np.zeros(len(everywhere.spread)))
+        for turn in range(BURN_IN + SAMPLES):
+            mass[alone] = top.customers - top.discount * top.tables
+            share = (mass + fresh) / (CONCENTRATION + rooms.sum())
+            own.reseat((CONCENTRATION + own.discount * rooms[self.room]) * share[self.dish])
+            sent = np.bincount(self.dish, own.tables, n_words).astype(np.int64)
+            top.customers = sent[alone]
+            top.reseat(np.full(len(top.customers), fresh))
+            if turn >= BURN_IN:
+                tables = np.bincount(self.room, own.tables, self.width)
+                out.pairs += (counts - own.discount * own.tables) / SAMPLES
+                out.words[alone] += (top.customers - top.discount * top.tables) / SAMPLES
+                out.rooms += tables / SAMPLES
+                out.lost += own.discount * tables / SAMPLES
+                out.parent_tables += top.tables.sum() / SAMPLES
+                out.parent_lost += top.discount * top.tables.sum() / SAMPLES
+                out.spread += np.bincount(spread, sent, len(out.spread) + 1)[1:] / SAMPLES
+        return out
+
+
+@dataclass
+class Seating:
+    """Averages over samples: customers less discounts of each pair, and of each word in the parent; tables
+    and discounts of each context and of the parent; customers of the spread words in the parent."""
+
+    pairs: np.ndarray
+    words: np.ndarray
+    rooms: np.ndarray
+    lost: np.ndarray
+    parent_tables: float
+    parent_lost: float
+    spread: np.ndarray
 
 
 def _summed(totals: DataFrame, size: int) -> np.ndarray:
-    """Sum of the arrays in the column ``totals``, place by place."""
-    out = np.zeros(size)
-    for row in totals.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("x")).collect():
-        out[row["pos"]] = row["x"]
-    return out
-
-
-def _tables_everywhere(pairs: DataFrame, width: int) -> np.ndarray:
-    """Totals of all words for ``seat``."""
-    everywhere = None
-    for _ in range(2):
-
-        def count(table: pa.Table) -> pa.Table:
-            table = table.sort_by("block")
-            size = _joined(table["sizes"].to_pylist(), np.uint8).astype(np.int64)
-            word = np.repeat(_joined(table["words"].to_pylist(), np.uint64), size)
-            counts = _joined(table["counts"].to_pylist(), np.uint32)
-            context = _joined(table["contexts"].to_pylist(), np.uint8).astype(np.int64)
-            known, word = np.unique(word[counts > 0], return_inverse=True)
-            every, pair = np.unique(word * width + context[counts > 0], return_inverse=True)
-            if everywhere is None:
-                totals = np.array([len(known), len(known), *np.bincount(every % width, minlength=width)], float)
-            else:
-                n = np.bincount(pair, counts[counts > 0], len(every)).astype(np.int64)
-                totals = seat(every // width, every % width, n, everywhere, table["part"][0].as_py())[-1]
-            return pa.table({"totals": pa.array([totals.tolist()], pa.list_(pa.float64()))})
-
-        everywhere = _summed(pairs.groupBy("part").applyInArrow(count, "totals array<double>"), 2 + width)
-    return everywhere
-
-
-def _sampled(pairs: DataFrame, width: int) -> DataFrame:
-    """Seat each part's words. One row for each block gives back its pairs; one row (``block`` null) has totals."""
-    everywhere = _tables_everywhere(pairs, width)
-
-    def sample(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
-        part = table["part"][0].as_py()
-        blocks = table["block"].to_pylist()
-        columns = {c: table[c].to_pylist() for c in ("words", "sizes", "contexts", "counts")}
-        size = _joined(columns["sizes"], np.uint8).astype(np.int64)
-        context = _joined(columns["contexts"], np.uint8).astype(np.int64)
-        known, word = np.unique(_joined(columns["words"], np.uint64), return_inverse=True)
-        every, pair = np.unique(np.repeat(word, size) * width + context, return_inverse=True)
-        counts = np.bincount(pair, _joined(columns["counts"], np.uint32), len(every)).astype(np.int64)
-        seen = np.flatnonzero(counts)  # pairs of held-out texts only have no customers
-        seen_word, seen_context = every[seen] // width, every[seen] % width
-        trained, dense = np.unique(seen_word, return_inverse=True)
-        own, top, lost, top_lost, _ = seat(dense, seen_context, counts[seen], everywhere, part)
-        pair_mass, word_mass = np.zeros(len(every), np.float32), np.zeros(len(known), np.float32)
-        pair_mass[seen], word_mass[trained] = own, top
-        times = np.bincount(seen_word, counts[seen], len(known)).astype(np.uint32)
-        customers = np.bincount(seen_context, counts[seen], width)
-        parent = float(word_mass.sum(dtype=np.float64) + top_lost)
-        rows, w, p = [], 0, 0
-        for block, words_, sizes, contexts in zip(blocks, columns["words"], columns["sizes"], columns["contexts"]):
-            w_end, p_end = w + len(words_) // 8, p + len(contexts)
-            rows.append((block, part, sizes, contexts, times[word[w:w_end]].tobytes(), word_mass[word[w:w_end]].tobytes(),
-                         pair_mass[pair[p:p_end]].tobytes(), None))
-            w, p = w_end, p_end
-        rows.append((None, part, None, None, None, None, None, [float(len(trained)), parent, top_lost, *customers, *lost]))
-        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 5, pa.list_(pa.float64())]
-        names = ["block", "part", "sizes", "contexts", "times", "word_mass", "pair_mass", "totals"]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+    """Sum of the packed arrays in the column ``totals``, added up in tasks before the driver sees them."""
 
-    return pairs.groupBy("part").applyInArrow(
-        sample, "block long, part long, sizes binary, contexts binary, times binary, word_mass binary, "
-                "pair_mass binary, totals array<double>")
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for value in batch.column("totals").to_pylist():
+                total += _unpacked(value, np.float64)
+        yield pa.RecordBatch.from_pydict({"totals": [_packed(total)]})
+
+    added = totals.select("totals").mapInArrow(add, "totals binary")
+    return sum((_unpacked(r["totals"], np.float64) for r in added.toLocalIterator()), np.zeros(size))
+
+
+def _each_part(gathered: DataFrame, spread: np.ndarray, width: int, work, schema: str) -> DataFrame:
+    """Apply ``work`` to every part of the model; it returns rows."""
+    names = [f.split()[0] for f in schema.split(", ")]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                rows = work(batch.column("part")[i].as_py(), Part(batch.column("blocks")[i].as_py(), spread, width))
+                types = [pa.binary() if f.endswith("binary") else pa.int64() for f in schema.split(", ")]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), types)], names)
+
+    return gathered.mapInArrow(run, schema)
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -278,45 +301,95 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     Takes ``doc_id``, ``text`` and a truth column. A null text is empty: one end and nothing else.
     ``score`` is the model's, ``base_score`` that of smoothed word frequencies; ``n_known`` counts
     the tokens that occur in training texts, of which there are ``train_tokens``. Repeated rows
-    count as often as they occur. Without any training text, all words are equally likely.
+    count as often as they occur. Without any training text, all words are equally likely. A very long
+    text is a block of its own; an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
-    contexts = frequent_words(docs.where("not held_out"))
+    contexts = frequent_words(docs.where("not held_out"), 1 + int(CONTEXT_WORDS * size ** (1 / 3)))
     width = len(contexts) + 1
+    spread = _hashes(contexts[:SPREAD_WORDS])
     blocks = stored(_digested(docs, contexts, parts))
-    model = stored(_sampled(blocks.where("part is not null").select("block", "part", "words", "sizes", "contexts", "counts"), width))
-    sums_of = _summed(model.where("block is null"), 3 + 2 * width)
-    vocabulary, parent, parent_lost = sums_of[:3]
-    customers, lost = sums_of[3 : 3 + width], sums_of[3 + width :]
-    n = customers.sum()
-    kind = docs.schema["doc_id"].dataType
+    # All lists of a part in one row: later passes need no shuffle.
+    gathered = stored(blocks.where("part is not null").groupBy("part").agg(
+        F.collect_list(F.struct("block", "words", "sizes", "contexts", "counts")).alias("blocks")))
+
+    def count(_: int, part: Part) -> list[tuple]:
+        seen = part.spread[part.trained]
+        times = np.bincount(seen[part.dish], part.counts[part.seen], len(spread) + 1)[1:]
+        pairs = np.bincount(seen[part.dish], minlength=len(spread) + 1)[1:]
+        customers = np.bincount(part.room, part.counts[part.seen], width)
+        return [(_packed(np.array([(seen == 0).sum(), *times, *pairs, *customers, *np.bincount(part.room, minlength=width)], float)),)]
+
+    sums_of = _summed(_each_part(gathered, spread, width, count, "totals binary"), 1 + 2 * len(spread) + 2 * width)
+    others, spread_times, pairs, customers, rooms = np.split(sums_of, np.cumsum([1, len(spread), len(spread), width]))
+    vocabulary, n = others[0] + (spread_times > 0).sum(), customers.sum()
+    first = Everywhere(vocabulary, vocabulary, rooms, pairs)
+
+    def sample(part_id: int, part: Part) -> list[tuple]:
+        seated = part.seat(first, part_id)
+        return [(_packed(np.array([seated.parent_tables, seated.parent_lost, *seated.spread, *seated.rooms])),)]
+
+    sums_of = _summed(_each_part(gathered, spread, width, sample, "totals binary"), 2 + len(spread) + width)
+    discount = sums_of[1] / sums_of[0] if sums_of[0] else 0.5
+    second = Everywhere(vocabulary, sums_of[0] + len(spread), sums_of[2 + len(spread) :], sums_of[2 : 2 + len(spread)])
+
+    def answer(part_id: int, part: Part) -> list[tuple]:
+        """What each block's pairs need, and a row with totals (``block`` null)."""
+        seated = part.seat(second, part_id)
+        pair_mass, word_mass = np.zeros(len(part.pairs), np.float32), np.zeros(len(part.known))
+        pair_mass[part.seen], word_mass[part.trained] = seated.pairs, seated.words
+        times = np.bincount(part.pairs // width, part.counts, len(part.known)).astype(np.int64)
+        rows, w, p = [], 0, 0
+        for block, words_, contexts_ in zip(part.blocks, part.words, part.contexts):
+            word, pair = part.word[w : w + len(words_)], part.pair[p : p + len(contexts_)]
+            rows.append((block["block"], part_id, block["sizes"], block["contexts"], _packed(part.spread[word].astype(np.uint16)),
+                         _packed(times[word]), _packed(word_mass[word]), _packed(pair_mass[pair]), None))
+            w, p = w + len(words_), p + len(contexts_)
+        totals = np.array([seated.words.sum(), seated.parent_lost, *seated.spread, *seated.lost])
+        return [*rows, (None, part_id, *[None] * 6, _packed(totals))]
+
+    model = stored(_each_part(gathered, spread, width, answer,
+                              "block long, part long, sizes binary, contexts binary, spread binary, times binary, "
+                              "word_mass binary, pair_mass binary, totals binary"))
+    sums_of = _summed(model.where("block is null"), 2 + len(spread) + width)
+    (words_mass, parent_lost), sent, lost = np.split(sums_of, [2, 2 + len(spread)])
+    # The spread words' own tables in the parent.
+    top = Dishes(discount, np.random.default_rng(0), np.rint(sent).astype(np.int64))
+    for _ in range(BURN_IN):
+        top.reseat(np.full(len(sent), (CONCENTRATION + discount * second.parent_tables) / (vocabulary + 1)))
+    spread_mass = top.customers - discount * top.tables
+    parent_lost += discount * top.tables.sum()
+    parent = words_mass + spread_mass.sum() + parent_lost
+    kind, number = docs.schema["doc_id"].dataType, np.min_scalar_type(width)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("part")
-        size = _joined(right["sizes"].to_pylist(), np.uint8)
-        context = _joined(right["contexts"].to_pylist(), np.uint8)
-        times = _joined(right["times"].to_pylist(), np.uint32).astype(float)
-        word_mass = _joined(right["word_mass"].to_pylist(), np.float32).astype(float)
-        pair_mass = _joined(right["pair_mass"].to_pylist(), np.float32).astype(float)
+
+        def joined(column: str, kind) -> np.ndarray:
+            return np.concatenate([_unpacked(v, kind) for v in right[column].to_pylist()])
+
+        size, context, place = joined("sizes", number), joined("contexts", number), joined("spread", np.uint16).astype(np.int64)
+        times = np.where(place > 0, spread_times[place - 1], joined("times", np.int64))
+        word_mass = np.where(place > 0, spread_mass[place - 1], joined("word_mass", np.float64))
         chance = (word_mass + (CONCENTRATION + parent_lost) / (vocabulary + 1)) / (CONCENTRATION + parent)
-        chance = (pair_mass + (CONCENTRATION + lost[context]) * np.repeat(chance, size)) / (CONCENTRATION + customers[context])
+        chance = (joined("pair_mass", np.float32) + (CONCENTRATION + lost[context]) * np.repeat(chance, size)) / (
+            CONCENTRATION + customers[context])
         base = np.log10((times + 0.5) / (n + 0.5 * (vocabulary + 1)))
-        codes, offsets = _array(left["codes"][0].as_py(), np.uint32), _array(left["offsets"][0].as_py(), np.int64)
-        known = np.repeat(times > 0, size)[codes]
+        codes, offsets = _unpacked(left["codes"][0].as_py(), np.uint32), _unpacked(left["offsets"][0].as_py(), np.int64)
         return pa.table({
             "doc_id": left["doc_ids"].combine_chunks().flatten(),
-            "held_out": ~_array(left["training"][0].as_py(), bool),
+            "held_out": ~_unpacked(left["training"][0].as_py(), bool),
             "n_tokens": np.diff(offsets),
-            "n_known": sums(known, offsets).astype(np.int64),
+            "n_known": sums(np.repeat(times > 0, size)[codes], offsets).astype(np.int64),
             "train_tokens": np.full(len(offsets) - 1, int(n)),
             "base_score": sums(np.repeat(base, size)[codes], offsets),
             "score": sums(np.log10(chance)[codes], offsets),
         })
 
     texts = blocks.where("part is null").select("block", "doc_ids", "training", "offsets", "codes")
-    given = model.where("block is not null").select("block", "part", "sizes", "contexts", "times", "word_mass", "pair_mass")
+    given = model.where("block is not null").drop("totals")
     return texts.groupBy("block").cogroup(given.groupBy("block")).applyInArrow(
         score, f"doc_id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
