@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recsmith.session import checkpointed
@@ -49,6 +49,11 @@ def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> tuple
     return rows[valid], top[valid]
 
 
+def query_blocks(queries: np.ndarray) -> np.ndarray:
+    """In how many blocks the queries of each cell are answered; none for a cell without queries."""
+    return -(-queries // BLOCK_ROWS)
+
+
 def nearest(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The k rows of ``data`` with the highest inner product for each row of ``queries``.
 
@@ -97,7 +102,6 @@ def nearest(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFra
     cells = np.array(sorted(sizes))
     n_rows, near, reach = (np.array([sizes[c][i] for c in cells]) for i in range(3))
     blocks = -(-n_rows // BLOCK_ROWS)
-    n_query_blocks = 1 + queries.count() // BLOCK_ROWS
     slack = 1e-6 * (1 + float(np.sqrt(longest)))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +133,17 @@ def nearest(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFra
                     out.append(values)
         return pa.table({name: np.concatenate([np.zeros(0, np.int64), *x]) for name, x in zip(("query_id", "vec_id", "score"), found)})
 
-    asked = queries.mapInArrow(send, "vec_id long, vector array<long>, cell long, block long").withColumn(
-        "turn", F.pmod(F.xxhash64("vec_id"), F.lit(n_query_blocks)))
-    size_of = F.element_at(F.array(*map(F.lit, np.bincount(cells, blocks).astype(int).tolist())), (F.col("cell") + 1).cast("int"))
-    held = placed.drop("far").withColumn("block", F.pmod(F.xxhash64("vec_id"), size_of)).withColumn(
-        "turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_query_blocks - 1).cast("long"))))
+    asked = checkpointed(queries.mapInArrow(send, "vec_id long, vector array<long>, cell long, block long"))
+    # Vectors are copied only for the queries that come to their cell, and not at all where none comes.
+    sent = {r["cell"]: r["n"] for r in asked.where("block = 0").groupBy("cell").agg(F.count("*").alias("n")).collect()}
+    turns = query_blocks(np.array([sent.get(c, 0) for c in cells.tolist()]))
+
+    def of_cell(values: np.ndarray) -> Column:
+        return F.element_at(F.array(*map(F.lit, np.bincount(cells, values).astype(int).tolist())), (F.col("cell") + 1).cast("int"))
+
+    asked = asked.withColumn("turn", F.pmod(F.xxhash64("vec_id"), of_cell(turns)))
+    held = (placed.drop("far").withColumns({"block": F.pmod(F.xxhash64("vec_id"), of_cell(blocks)), "turns": of_cell(turns).cast("long")})
+            .where("turns > 0").withColumn("turn", F.explode(F.expr("sequence(0L, turns - 1)"))).drop("turns"))
     keys = ["cell", "block", "turn"]
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
