@@ -45,6 +45,7 @@ CONCENTRATION = 1.0
 #: Texts whose words one partition of the model takes.
 PART_BYTES = 2 * SLICE_BYTES
 _EXACT, _GROUPS = 256, 16
+_PIECE = 1 << 16
 _END = xxhash.xxh3_64_intdigest(" ")  # the end of a text; no word is a blank
 
 
@@ -77,6 +78,24 @@ def _hashes(names: list[str]) -> np.ndarray:
     return np.array([*map(xxhash.xxh3_64_intdigest, names), _END], np.uint64)
 
 
+def _places(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash stands in ``wanted``, from 1; 0 for those that aren't there."""
+    if not len(wanted):
+        return np.zeros(len(hashes), np.int64)
+    order = np.argsort(wanted)
+    at = order[np.minimum(np.searchsorted(wanted, hashes, sorter=order), len(wanted) - 1)]
+    return np.where(wanted[at] == hashes, at + 1, 0)
+
+
+def _contexts(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The context of each token: the place of the last context word before it in its text, or 0.
+
+    ``places`` has that of each token itself, or 0.
+    """
+    last = np.concatenate([[-1], np.maximum.accumulate(np.where(places > 0, np.arange(len(places)), -1))])[: len(places)]
+    return np.where(last >= np.repeat(offsets[:-1], np.diff(offsets)), places[last], 0)
+
+
 def _digested(docs: DataFrame, contexts: list[str], parts: int) -> DataFrame:
     """Blocks of documents: one row with the documents (``part`` null) and one for each part of the model.
 
@@ -87,7 +106,7 @@ def _digested(docs: DataFrame, contexts: list[str], parts: int) -> DataFrame:
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        place = {w: i for i, w in enumerate(contexts)}
+        place = {w: i + 1 for i, w in enumerate(contexts)}
         for batch in slices(batches, "text"):
             found = words(filled(batch.column("text")), lower=True)
             n_docs, n_words = len(batch), np.diff(found.offsets)
@@ -96,18 +115,14 @@ def _digested(docs: DataFrame, contexts: list[str], parts: int) -> DataFrame:
             offsets = found.offsets + np.arange(n_docs + 1)
             codes = np.full(offsets[-1], len(names), np.int64)
             codes[runs(offsets[:-1], n_words, np.arange(n_docs))] = found.codes
-            # The context: the last frequent word before a token, in the same text.
-            kinds = np.array([*(place.get(w, -1) for w in names), -1])
-            kind, at = kinds[codes], np.arange(len(codes))
-            last = np.concatenate([[-1], np.maximum.accumulate(np.where(kind >= 0, at, -1))])[: len(codes)]
-            begin = np.repeat(offsets[:-1], np.diff(offsets))
-            context = np.where(last >= begin, kind[last], width - 1)
+            places = np.array([*(place.get(w, 0) for w in names), 0])
+            context = _contexts(places[codes], offsets)
             # Pairs in the order of model parts, then of the words' hashes.
             hashes = _hashes(names)
             order = np.argsort(hashes)
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
-            spread = (kinds >= 0) & (kinds < SPREAD_WORDS)
+            spread = (places > 0) & (places <= SPREAD_WORDS)
             spread[-1] = True
             part = ((hashes >> np.uint64(32)).astype(np.int64) * parts >> 32)[codes]
             part = np.where(spread[codes], (part + context) % parts, part)
@@ -215,10 +230,7 @@ class Part:
         self.seen = np.flatnonzero(self.counts)
         self.trained, self.dish = np.unique(self.pairs[self.seen] // width, return_inverse=True)
         self.room = self.pairs[self.seen] % width
-        # The place of each word among the spread ones, from 1; 0 for all others.
-        order = np.argsort(spread)
-        at = order[np.minimum(np.searchsorted(spread, self.known, sorter=order), len(spread) - 1)]
-        self.spread = np.where(spread[at] == self.known, at + 1, 0)
+        self.spread = _places(spread, self.known)
 
     def seat(self, everywhere: Everywhere, seed: int) -> Seating:
         """Sample the seating and average over samples."""
@@ -268,17 +280,33 @@ class Seating:
 
 
 def _summed(totals: DataFrame, size: int) -> np.ndarray:
-    """Sum of the packed arrays in the column ``totals``, added up in tasks before the driver sees them."""
+    """Sum of the packed arrays in the column ``totals``.
+
+    Each task adds up its own; then pieces of the arrays meet, first those of some tasks, then of all.
+    """
+    groups = 1 + int(totals.rdd.getNumPartitions() ** 0.5)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
             for value in batch.column("totals").to_pylist():
                 total += _unpacked(value, np.float64)
-        yield pa.RecordBatch.from_pydict({"totals": [_packed(total)]})
+        starts = range(0, size, _PIECE)
+        yield pa.RecordBatch.from_pydict({"start": [*starts], "some": [TaskContext.get().partitionId() % groups] * len(starts),
+                                          "totals": [_packed(total[i : i + _PIECE]) for i in starts]})
+
+    def meet(table: pa.Table) -> pa.Table:
+        total = sum(_unpacked(v, np.float64) for v in table["totals"].to_pylist())
+        return pa.table({"start": table["start"][:1], "some": table["some"][:1], "totals": [_packed(total)]})
 
-    added = totals.select("totals").mapInArrow(add, "totals binary")
-    return sum((_unpacked(r["totals"], np.float64) for r in added.toLocalIterator()), np.zeros(size))
+    schema = "start long, some long, totals binary"
+    added = totals.select("totals").mapInArrow(add, schema)
+    if groups > 2:
+        added = added.groupBy("start", "some").applyInArrow(meet, schema)
+    out = np.zeros(size)
+    for row in added.groupBy("start").applyInArrow(meet, schema).toLocalIterator():
+        out[row["start"] : row["start"] + _PIECE] = _unpacked(row["totals"], np.float64)
+    return out
 
 
 def _each_part(gathered: DataFrame, spread: np.ndarray, width: int, work, schema: str) -> DataFrame:
@@ -308,8 +336,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
     contexts = frequent_words(docs.where("not held_out"), 1 + int(CONTEXT_WORDS * size ** (1 / 3)))
-    width = len(contexts) + 1
-    spread = _hashes(contexts[:SPREAD_WORDS])
+    width, number = len(contexts) + 1, np.min_scalar_type(len(contexts) + 1)
+    spread, context_hashes = _hashes(contexts[:SPREAD_WORDS]), _hashes(contexts)[:-1]
     blocks = stored(_digested(docs, contexts, parts))
     # All lists of a part in one row: later passes need no shuffle.
     gathered = stored(blocks.where("part is not null").groupBy("part").agg(
@@ -341,17 +369,18 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         pair_mass, word_mass = np.zeros(len(part.pairs), np.float32), np.zeros(len(part.known))
         pair_mass[part.seen], word_mass[part.trained] = seated.pairs, seated.words
         times = np.bincount(part.pairs // width, part.counts, len(part.known)).astype(np.int64)
+        places = _places(context_hashes, part.known).astype(number)
         rows, w, p = [], 0, 0
         for block, words_, contexts_ in zip(part.blocks, part.words, part.contexts):
             word, pair = part.word[w : w + len(words_)], part.pair[p : p + len(contexts_)]
-            rows.append((block["block"], part_id, block["sizes"], block["contexts"], _packed(part.spread[word].astype(np.uint16)),
-                         _packed(times[word]), _packed(word_mass[word]), _packed(pair_mass[pair]), None))
+            rows.append((block["block"], part_id, block["sizes"], _packed(places[word]), _packed(part.spread[word].astype(np.uint16)),
+                         _packed(times[word]), _packed(word_mass[word].astype(np.float32)), _packed(pair_mass[pair]), None))
             w, p = w + len(words_), p + len(contexts_)
         totals = np.array([seated.words.sum(), seated.parent_lost, *seated.spread, *seated.lost])
         return [*rows, (None, part_id, *[None] * 6, _packed(totals))]
 
     model = stored(_each_part(gathered, spread, width, answer,
-                              "block long, part long, sizes binary, contexts binary, spread binary, times binary, "
+                              "block long, part long, sizes binary, places binary, spread binary, times binary, "
                               "word_mass binary, pair_mass binary, totals binary"))
     sums_of = _summed(model.where("block is null"), 2 + len(spread) + width)
     (words_mass, parent_lost), sent, lost = np.split(sums_of, [2, 2 + len(spread)])
@@ -362,7 +391,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     spread_mass = top.customers - discount * top.tables
     parent_lost += discount * top.tables.sum()
     parent = words_mass + spread_mass.sum() + parent_lost
-    kind, number = docs.schema["doc_id"].dataType, np.min_scalar_type(width)
+    kind = docs.schema["doc_id"].dataType
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("part")
@@ -370,14 +399,16 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         def joined(column: str, kind) -> np.ndarray:
             return np.concatenate([_unpacked(v, kind) for v in right[column].to_pylist()])
 
-        size, context, place = joined("sizes", number), joined("contexts", number), joined("spread", np.uint16).astype(np.int64)
+        size, place = joined("sizes", number), joined("spread", np.uint16).astype(np.int64)
+        codes, offsets = _unpacked(left["codes"][0].as_py(), np.uint32), _unpacked(left["offsets"][0].as_py(), np.int64)
+        context = np.zeros(size.sum(dtype=np.int64), np.int64)
+        context[codes] = _contexts(np.repeat(joined("places", number), size)[codes], offsets)
         times = np.where(place > 0, spread_times[place - 1], joined("times", np.int64))
-        word_mass = np.where(place > 0, spread_mass[place - 1], joined("word_mass", np.float64))
+        word_mass = np.where(place > 0, spread_mass[place - 1], joined("word_mass", np.float32))
         chance = (word_mass + (CONCENTRATION + parent_lost) / (vocabulary + 1)) / (CONCENTRATION + parent)
         chance = (joined("pair_mass", np.float32) + (CONCENTRATION + lost[context]) * np.repeat(chance, size)) / (
             CONCENTRATION + customers[context])
         base = np.log10((times + 0.5) / (n + 0.5 * (vocabulary + 1)))
-        codes, offsets = _unpacked(left["codes"][0].as_py(), np.uint32), _unpacked(left["offsets"][0].as_py(), np.int64)
         return pa.table({
             "doc_id": left["doc_ids"].combine_chunks().flatten(),
             "held_out": ~_unpacked(left["training"][0].as_py(), bool),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -26,6 +28,28 @@ def test_vector_search_equals_brute_force(spark):
     assert got == wanted
 
 
+def test_vector_search_with_many_cells_and_query_blocks(spark, monkeypatch):
+    """Clusters far apart, a third of all vectors equal: queries reach few cells, hot cells are searched in blocks."""
+    for name, value in (("CELL_ROWS", 40), ("BLOCK_ROWS", 15)):
+        monkeypatch.setattr(vector_search, name, value)
+    make = np.random.default_rng(5)
+    vectors = make.integers(-300, 300, (12, 6))[make.integers(0, 12, 900)] + make.integers(-9, 9, (900, 6))
+    vectors[make.random(900) < 0.33] = vectors[0]
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<int>")
+    got = sorted(map(tuple, vector_search.nearest(data.where("vec_id % 9 = 0"), data).collect()))
+    wanted = []
+    for q in range(0, 900, 9):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(900), -scores)) if i != q][:5]
+        wanted += [(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(best)]
+    assert got == wanted
+
+
+def test_vectors_are_copied_only_for_queries_of_their_cell():
+    rows = vector_search.BLOCK_ROWS
+    assert vector_search.query_blocks(np.array([0, 1, rows, rows + 1])).tolist() == [0, 1, 1, 2]
+
+
 def test_vectors_with_missing_parts_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (50, []), (1, None), (2, [float("nan")]), (None, [1.0]), (3, [1.0]), (3, [1.0]), (4, [None])]
     whole = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
@@ -39,6 +63,27 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf001):
     assert (row[0] - row[1]) / row[2] > 0.1
 
 
+def test_counts_and_base_scores_equal_a_plain_count(spark, monkeypatch):
+    """Made-up texts over several parts of the model, with null, empty and repeated ones."""
+    monkeypatch.setattr(language_model, "PART_BYTES", 300)
+    monkeypatch.setattr(language_model, "SPREAD_WORDS", 2)
+    pick = random.Random(3)
+    texts = [None, "", " \t", "The the THE", "\u00c9 \u00e9"] + [" ".join(pick.choices("the of a B b c d e f".split(), k=9)) for _ in range(60)]
+    rows = [(i % 50, t, i % 3 == 0, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean, part string")
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    tokens = [[*(t or "").translate(lower).split(), None] for t in texts]
+    count = Counter(w for t, r in zip(tokens, rows) if not r[2] for w in t)
+    total, words = sum(count.values()), len(count)
+    wanted = sorted((r[0], r[2], len(t), sum(w in count for w in t), total,
+                     round(sum(math.log10((count[w] + 0.5) / (total + 0.5 * (words + 1))) for w in t), 6)) for t, r in zip(tokens, rows))
+    got = language_model.score_texts(docs).collect()
+    assert sorted((*r[:5], round(r.base_score, 6)) for r in got) == wanted
+    assert all(r.score < 0 for r in got)
+    assert language_model.score_texts(docs.limit(0)).count() == 0
+    assert language_model.score_texts(docs.withColumn("held_out", F.lit(True))).where("n_known = 0 and train_tokens = 0").count() == len(rows)
+
+
 def test_scores_do_not_depend_on_which_words_share_a_partition(spark, monkeypatch):
     """Made-up texts in which one word is a third of all."""
     pick = random.Random(7)
