@@ -104,48 +104,52 @@ def _digested(docs: DataFrame, contexts: list[str], parts: int) -> DataFrame:
     width = len(contexts) + 1
     number = np.min_scalar_type(width)
 
+    place = {w: i + 1 for i, w in enumerate(contexts)}
+
+    def block_of(batch: pa.RecordBatch, block: int) -> pa.RecordBatch:
+        found = words(filled(batch.column("text")), lower=True)
+        n_docs, n_words = len(batch), np.diff(found.offsets)
+        names = found.distinct.to_pylist()
+        # Each text is its words and one end.
+        offsets = found.offsets + np.arange(n_docs + 1)
+        codes = np.full(offsets[-1], len(names), np.int32)
+        codes[runs(offsets[:-1], n_words, np.arange(n_docs))] = found.codes
+        places = np.array([*(place.get(w, 0) for w in names), 0])
+        context = _contexts(places[codes], offsets)
+        # Pairs in the order of model parts, then of the words' hashes.
+        hashes = _hashes(names)
+        order = np.argsort(hashes)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        spread = (places > 0) & (places <= SPREAD_WORDS)
+        spread[-1] = True
+        part = ((hashes >> np.uint64(32)).astype(np.int64) * parts >> 32)[codes]
+        part = np.where(spread[codes], (part + context) % parts, part)
+        pairs, codes = np.unique((part * len(order) + rank[codes]) * width + context, return_inverse=True)
+        training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        counts = np.bincount(codes, np.repeat(training, np.diff(offsets)), len(pairs)).astype(np.uint32)
+        word, context = pairs // width, (pairs % width).astype(number)
+        used, size = np.unique(word, return_counts=True)
+        part, hashes = used // len(order), hashes[order][used % len(order)]
+        rows = [(None, None, None, None, None, batch.column("doc_id").to_pylist(), _packed(training),
+                 _packed(offsets.astype(np.int64)), _packed(codes.astype(np.uint32)))]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts + 1)).tolist()
+        ends = np.concatenate([[0], np.cumsum(size)])
+        for a, b in zip(cuts, cuts[1:]):
+            own = slice(ends[a], ends[b])
+            rows.append((int(part[a]), _packed(hashes[a:b]), _packed(size[a:b].astype(number)),
+                         _packed(context[own]), _packed(counts[own]), None, None, None, None))
+        types = [pa.int64(), *[pa.binary()] * 4, pa.list_(batch.schema.field("doc_id").type), *[pa.binary()] * 3]
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows), types)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block] * len(rows)), *columns],
+            ["block", "part", "words", "sizes", "contexts", "counts", "doc_ids", "training", "offsets", "codes"])
+
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        place = {w: i + 1 for i, w in enumerate(contexts)}
-        for batch in slices(batches, "text"):
-            found = words(filled(batch.column("text")), lower=True)
-            n_docs, n_words = len(batch), np.diff(found.offsets)
-            names = found.distinct.to_pylist()
-            # Each text is its words and one end.
-            offsets = found.offsets + np.arange(n_docs + 1)
-            codes = np.full(offsets[-1], len(names), np.int64)
-            codes[runs(offsets[:-1], n_words, np.arange(n_docs))] = found.codes
-            places = np.array([*(place.get(w, 0) for w in names), 0])
-            context = _contexts(places[codes], offsets)
-            # Pairs in the order of model parts, then of the words' hashes.
-            hashes = _hashes(names)
-            order = np.argsort(hashes)
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
-            spread = (places > 0) & (places <= SPREAD_WORDS)
-            spread[-1] = True
-            part = ((hashes >> np.uint64(32)).astype(np.int64) * parts >> 32)[codes]
-            part = np.where(spread[codes], (part + context) % parts, part)
-            pairs, codes = np.unique((part * len(order) + rank[codes]) * width + context, return_inverse=True)
-            training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            counts = np.bincount(codes, np.repeat(training, np.diff(offsets)), len(pairs)).astype(np.uint32)
-            word, context = pairs // width, (pairs % width).astype(number)
-            used, size = np.unique(word, return_counts=True)
-            part, hashes = used // len(order), hashes[order][used % len(order)]
-            rows = [(None, None, None, None, None, batch.column("doc_id").to_pylist(), _packed(training),
-                     _packed(offsets.astype(np.int64)), _packed(codes.astype(np.uint32)))]
-            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts + 1)).tolist()
-            ends = np.concatenate([[0], np.cumsum(size)])
-            for a, b in zip(cuts, cuts[1:]):
-                own = slice(ends[a], ends[b])
-                rows.append((int(part[a]), _packed(hashes[a:b]), _packed(size[a:b].astype(number)),
-                             _packed(context[own]), _packed(counts[own]), None, None, None, None))
-            types = [pa.int64(), *[pa.binary()] * 4, pa.list_(batch.schema.field("doc_id").type), *[pa.binary()] * 3]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows), types)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(rows)), *columns],
-                ["block", "part", "words", "sizes", "contexts", "counts", "doc_ids", "training", "offsets", "codes"])
-            block += 1
+        first = TaskContext.get().partitionId() << 32
+        for i, batch in enumerate(slices(batches, "text")):
+            yield block_of(batch, first + i)
+            pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(digest, "block long, part long, words binary, sizes binary, contexts binary, counts binary, "
