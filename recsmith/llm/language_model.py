@@ -52,12 +52,16 @@ _END = xxhash.xxh3_64_intdigest(" ")  # the end of a text; no word is a blank
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
     """The n most frequent words. Slices report only what may be among them, so little is shuffled."""
 
+    def often(texts: pa.Array) -> pa.RecordBatch:
+        found = words(filled(texts), lower=True)
+        times = np.bincount(found.codes, minlength=len(found.distinct))
+        top = np.argsort(-times, kind="stable")[: 2 * n + 100]
+        return pa.RecordBatch.from_pydict({"word": found.distinct.take(pa.array(top)), "n": times[top]})
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            found = words(filled(part.column("text")), lower=True)
-            often = np.bincount(found.codes, minlength=len(found.distinct))
-            top = np.argsort(-often, kind="stable")[: 2 * n + 100]
-            yield pa.RecordBatch.from_pydict({"word": found.distinct.take(pa.array(top)), "n": often[top]})
+            yield often(part.column("text"))
+            pa.default_memory_pool().release_unused()
 
     summed = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r["word"] for r in summed.orderBy(F.desc("n"), "word").limit(n).collect()]
@@ -323,6 +327,7 @@ def _each_part(gathered: DataFrame, spread: np.ndarray, width: int, work, schema
                 rows = work(batch.column("part")[i].as_py(), Part(batch.column("blocks")[i].as_py(), spread, width))
                 types = [pa.binary() if f.endswith("binary") else pa.int64() for f in schema.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), types)], names)
+                pa.default_memory_pool().release_unused()
 
     return gathered.mapInArrow(run, schema)
 
