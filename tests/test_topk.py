@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+
+import numpy as np
+import pandas as pd
 
 from recsmith.operators import factors, topk
 
@@ -77,3 +81,24 @@ def test_cosine_top_k_matches_brute_force(spark):
     exclude = {(i, i) for i in items}
     expected = brute_top_k(items, items, 4, exclude, cosine=True)
     _close(_collect(got, "movie_id", "similar_id"), expected)
+
+
+def test_a_cell_needs_little_memory_and_equals_a_full_ranking():
+    rng = np.random.default_rng(3)
+    users, items = rng.integers(-3, 4, (1024, 6)).astype(float), rng.normal(size=(20_000, 6))
+    users[5], items[100:200] = 0.0, items[7]
+    left = pd.DataFrame({"kind": 0, "id": np.arange(1024), "vec": list(users), "other": None})
+    hidden = pd.DataFrame({"kind": 1, "id": 5, "vec": None, "other": np.arange(0, 40, 2)})
+    right = pd.DataFrame({"id": np.arange(20_000), "vec": list(items)})
+    tracemalloc.start()
+    found = topk._cell_top_k(10, False)(pd.concat([left, hidden]), right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6  # all scores of the cell would take 160 MB
+    lists = {q: rows["c"].tolist() for q, rows in found.groupby("q")}
+    assert lists[5] == list(range(1, 21, 2)) and len(lists) == 1024
+    for q in range(0, 1024, 50):
+        scores = np.zeros(20_000)
+        for f in range(6):
+            scores += users[q, f] * items[:, f]
+        assert lists[q] == np.argsort(-scores, kind="stable")[:10].tolist()
