@@ -147,7 +147,13 @@ def test_next_week_follows_the_calendar(spark, sf0001):
         assert r["actual"] == (pytest.approx(np.mean(own)) if own else None)
 
 
-def test_new_users_get_the_best_fitting_vector(spark, sf0001):
+def test_new_users_get_the_best_fitting_vector(spark, sf0001, tmp_path):
+    for name in ("movies", "movie_factors", "movie_user_factors"):
+        read_table(spark, sf0001, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    ratings = read_table(spark, sf0001, "movie_ratings")
+    joined = ratings.where("user_id % 4 = 1").withColumn("user_id", F.col("user_id") + 10**9)  # made-up users whom the model lacks
+    ratings.unionByName(joined).write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    sf0001 = str(tmp_path)
     saved = {r["user_id"] for r in read_table(spark, sf0001, "movie_user_factors").collect()}
     vectors = {r["movie_id"]: np.array(r["features"], float) for r in read_table(spark, sf0001, "movie_factors").collect()}
     rows = read_table(spark, sf0001, "movie_ratings").select("user_id", "movie_id", "rating").collect()

@@ -8,7 +8,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 
-from recsmith.operators import factors, topk
+from recsmith.operators import als, factors, topk
 
 
 def brute_top_k(queries, candidates, k, exclude=frozenset(), cosine=False):
@@ -102,3 +102,16 @@ def test_a_cell_needs_little_memory_and_equals_a_full_ranking():
         for f in range(6):
             scores += users[q, f] * items[:, f]
         assert lists[q] == np.argsort(-scores, kind="stable")[:10].tolist()
+
+
+def test_served_lists_rank_the_vectors_of_the_model(spark):
+    ratings = spark.createDataFrame([(f"u{u}", f"i{i}", float((u * i) % 5)) for u in range(8) for i in range(9) if (u + i) % 3],
+                                    "user_key string, item_key string, rating double")
+    bundle = als.build_bundle(ratings, "user_key", "item_key", rank=3, max_iter=2)
+    vectors = {(r["side"], r["id"]): r["features"] for r in als.decoded_factors(bundle.model, bundle.users, bundle.items).collect()}
+    asked = spark.createDataFrame([("u1",), ("u1",), ("u5",), ("unknown",)], "user_key string")
+    rows = sorted(als.recommend_for_users(bundle, asked, 3).collect())
+    assert [(r["user_key"], r["rank"]) for r in rows] == [(u, n) for u in ("u1", "u5") for n in (1, 2, 3)]
+    for r in rows:
+        own = sorted((sum(a * b for a, b in zip(vectors["user", r["user_key"]], v)) for (side, _), v in vectors.items() if side == "item"), reverse=True)
+        assert abs(r["score"] - own[r["rank"] - 1]) < 1e-12
