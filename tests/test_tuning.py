@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import ParamGridBuilder
+
+from recsmith.operators import regression, tuning
+from recsmith.operators.features import feature_assembler
 from recsmith.plans import demand, recommender
 
 
@@ -31,3 +37,24 @@ def test_product_als_grid_search(spark, sf0001):
     winners = [r for r in rows if r.is_best]
     assert len(winners) == 1
     assert winners[0].mean_rmse == min(r.mean_rmse for r in rows)
+
+
+def test_smaller_ensembles_are_scored_from_the_largest(spark):
+    rows = spark.createDataFrame([(i % 7, i % 24, i % 5, float((i * 37) % 100), (i % 24) * 3 + i % 7) for i in range(600)],
+                                 "a int, b int, c int, d double, cnt int")
+    assembled = feature_assembler(["a", "b", "c", "d"]).transform(rows).select("features", "cnt")
+    evaluator = RegressionEvaluator(labelCol="cnt", metricName="rmse")
+    boosted = regression.regressor("gbt", maxDepth=3, maxIter=6).fit(assembled)
+    own = [evaluator.evaluate(regression.regressor("gbt", maxDepth=3, maxIter=n).fit(assembled).transform(assembled)) for n in (3, 6)]
+    assert regression.boosted_errors(boosted, assembled, [3, 6]) == pytest.approx(own)
+    forest = regression.regressor("forest", maxDepth=4, numTrees=5).fit(assembled)
+    few, all_trees = regression.forest_errors(forest, assembled, [2, 5])
+    assert all_trees == pytest.approx(evaluator.evaluate(forest.transform(assembled))) and few > 0
+
+
+def test_candidates_that_only_grow_share_their_fits(spark):
+    est = regression.regressor("gbt")
+    maps = ParamGridBuilder().addGrid(est.maxDepth, [2, 3]).addGrid(est.maxIter, [4, 2]).build()
+    groups = tuning.candidate_groups(maps, "maxIter")
+    assert [[maps[i][est.maxIter] for i in g] for g in groups] == [[2, 4], [2, 4]]
+    assert tuning.candidate_groups(maps, None) == [[0], [1], [2], [3]]
