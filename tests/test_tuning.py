@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
 
-from recsmith.operators import regression, tuning
+from recsmith.operators import als, regression, tuning
 from recsmith.operators.features import feature_assembler
 from recsmith.plans import demand, recommender
 
@@ -58,3 +58,7 @@ def test_candidates_that_only_grow_share_their_fits(spark):
     groups = tuning.candidate_groups(maps, "maxIter")
     assert [[maps[i][est.maxIter] for i in g] for g in groups] == [[2, 4], [2, 4]]
     assert tuning.candidate_groups(maps, None) == [[0], [1], [2], [3]]
+
+
+def test_factor_fits_delete_their_shuffle_files_early(spark):
+    assert als.als().getCheckpointInterval() <= 2
