@@ -115,3 +115,7 @@ def test_served_lists_rank_the_vectors_of_the_model(spark):
     for r in rows:
         own = sorted((sum(a * b for a, b in zip(vectors["user", r["user_key"]], v)) for (side, _), v in vectors.items() if side == "item"), reverse=True)
         assert abs(r["score"] - own[r["rank"] - 1]) < 1e-12
+
+
+def test_a_tile_fits_into_the_cache_of_one_core():
+    assert topk._TILE_QUERIES * topk._TILE_CANDIDATES * np.dtype(np.float32).itemsize <= 2 * 2**20
