@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.sql import functions as F
 
 from recsmith.operators import als, regression, tuning
 from recsmith.operators.features import feature_assembler
@@ -62,3 +63,21 @@ def test_candidates_that_only_grow_share_their_fits(spark):
 
 def test_factor_fits_delete_their_shuffle_files_early(spark):
     assert als.als().getCheckpointInterval() <= 2
+
+
+def test_weighted_points_give_linear_candidates_the_scores_of_all_rows(spark):
+    rows = spark.createDataFrame([(i % 3, 3, i % 7, (i * 37) % 100 / 7, (i % 24) * 3 + i % 7) for i in range(900)],
+                                 "a int, b int, c int, d double, cnt int")
+    assembled = feature_assembler(["a", "b", "c", "d"]).transform(rows).select("features", "cnt")
+    folded = assembled.withColumn("fold", F.pmod(F.hash("features", "cnt"), F.lit(3))).persist()
+    points = regression.weighted_points(folded).persist()
+    assert points.count() == 3 * 6
+    for regularised in (0.0, 0.3):
+        est = regression.regressor("linear", regParam=regularised, elasticNetParam=0.8)
+        plain, weighted = est.fit(folded.where("fold != 1")), est.copy().setWeightCol("weight").fit(points.where("fold != 1"))
+        assert list(weighted.coefficients) == pytest.approx(list(plain.coefficients), abs=1e-8)
+        error = RegressionEvaluator(labelCol="cnt", metricName="rmse").evaluate(plain.transform(folded.where("fold = 1")))
+        found = RegressionEvaluator(labelCol="cnt", metricName="rmse", weightCol="weight").evaluate(weighted.transform(points.where("fold = 1")))
+        assert found == pytest.approx(error, rel=1e-9)
+    few = regression.weighted_points(folded.limit(4).withColumn("fold", F.lit(0)))
+    assert few.agg(F.sum("weight")).first()[0] == 4
