@@ -31,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.llm.batches import filled, runs, slices, whole_groups, words
@@ -55,6 +55,8 @@ _TILE_BYTES = 1 << 20
 #: Texts of a large family are compared in blocks of about so many bytes.
 FAMILY_BYTES = 2 << 20
 _COLUMNS = 1024
+#: Bits that mark which texts to fetch, in rows of so many.
+MARKS, _MARKS_ROW = 1 << 26, 1 << 15
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -188,6 +190,7 @@ def _signed(docs: DataFrame, rarity) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(BANDS * DRAWS)
         for part in slices(batches, "text"):
+            pa.default_memory_pool().release_unused()
             found = shingles(part.column("text"))
             keys = np.zeros((len(part), BANDS), np.int64)
             full = np.diff(found.offsets) > 0
@@ -371,6 +374,30 @@ def _within_families(families: DataFrame, texts: DataFrame, links: DataFrame, ra
     return _linked(_across(members, links, FAMILY_BYTES).join(texts, "node"), "text", near_of)
 
 
+def _mark(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(MARKS))
+
+
+def marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``mark`` one in ``wanted`` has; marks are from 0 to ``MARKS`` - 1.
+
+    The marks go to every task as bits, at most 8 MB, so that a join need not shuffle the texts of all documents.
+    """
+    rows = wanted.groupBy(F.floor(F.col("mark") / _MARKS_ROW).alias("row")).agg(
+        F.bitmap_construct_agg(F.col("mark") % _MARKS_ROW).alias("bits")).toArrow()
+    bits = np.zeros((MARKS // _MARKS_ROW, _MARKS_ROW // 8), np.uint8)
+    for row, found in zip(rows["row"].to_pylist(), rows["bits"].to_pylist()):
+        bits[row] = np.frombuffer(found, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            mark = part.column("mark").to_numpy()
+            yield part.filter(pa.array((shared.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Class of each document: ``doc_id``, ``text_key`` (a hash of its text), ``class_id`` and ``is_first``.
 
@@ -398,7 +425,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     # Only texts that have a likely partner are fetched.
     wanted = families.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
     wanted = stored(wanted.select(F.col("node"), F.col("doc.doc_id").alias("id"), F.col("doc.text_key").alias("k")))
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
+    candidates = marked(docs.withColumn("mark", _mark("doc_id", "text_key")), wanted.select(_mark("id", "k").alias("mark")))
+    texts = candidates.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k")))
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
     links = stored(_similar(likely, texts, rarity, threshold))
     links = links.unionByName(stored(_within_families(families, texts, links, rarity, threshold)))

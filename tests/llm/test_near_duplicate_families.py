@@ -66,3 +66,10 @@ def test_spanning_links_connect_all_and_are_few():
         return label.tolist()
 
     assert parts(list(zip(row, column))) == parts(np.argwhere(random_places).tolist())
+
+
+def test_only_marked_texts_are_fetched(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "cast(id as string) as text", "id * 13001 as mark")
+    wanted = docs.where("doc_id % 100 = 3").select("mark")
+    assert sorted(r["doc_id"] for r in nd.marked(docs, wanted).collect()) == list(range(3, 5000, 100))
+    assert nd.marked(docs, wanted.limit(0)).count() == 0
