@@ -25,6 +25,8 @@ from recsmith.llm.byte_bpe import VOCABULARY, byte_bpe
 SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 64
 END_OF_DOCUMENT = 0
+#: Texts encoded at a time. The open windows stay in memory as well, so this is less than for encoding alone.
+ENCODED_BYTES = 4 << 20
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -117,10 +119,11 @@ def pack_texts(docs: DataFrame, spec: bytes, size: int = SEQUENCE_TOKENS, window
         vocabulary = byte_bpe(shared.value)
         packer = Packer(size, windows, TaskContext.get().partitionId() << 40)
         last = np.array([end], "<u4")
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", ENCODED_BYTES):
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), vocabulary.encode(part.column("text"))):
                 packer.add(doc_id, np.concatenate([ids, last]))
             yield packer.taken()
+            pa.default_memory_pool().release_unused()
         packer.finish()
         yield packer.taken()
 

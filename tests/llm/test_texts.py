@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -181,3 +182,21 @@ def test_checksum_matches_zlib(spark, sf0001):
     text = spark.read.parquet(f"{sf0001}/documents.parquet").where(f"doc_id = {row.doc_id}").first().text
     ids = Tokenizer.from_str(tokenizer_file(packing.VOCABULARY).decode()).encode(text, add_special_tokens=False).ids + [0]
     assert row.ids_crc32 == zlib.crc32(np.array(ids[: row.length], "<u4").tobytes())
+
+
+def test_packing_encodes_few_texts_at_a_time(spark, monkeypatch):
+    encoded = []
+
+    def encode(texts):
+        encoded.append(sum(map(len, texts.to_pylist())))
+        return [np.zeros(1, "<u4")] * len(texts)
+
+    docs, context = MagicMock(), MagicMock()
+    context.get.return_value.partitionId.return_value = 0
+    packing.pack_texts(docs, b"")
+    run = docs.select.return_value.mapInArrow.call_args.args[0]
+    monkeypatch.setattr(packing, "TaskContext", context)
+    monkeypatch.setattr(packing, "byte_bpe", lambda spec: MagicMock(encode=encode))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(12)), "text": ["x" * 2**20] * 12})
+    assert sum(part.num_rows for part in run([batch])) == 12
+    assert sum(encoded) == 12 << 20 and max(encoded) <= 4 << 20
