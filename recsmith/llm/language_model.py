@@ -78,6 +78,19 @@ def _unpacked(packed: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _packed_few(values: np.ndarray) -> bytes:
+    """Compressed numbers of which many are equal: the distinct ones, then the place of each among them."""
+    distinct, place = np.unique(values, return_inverse=True)
+    first = _packed(distinct)
+    return len(first).to_bytes(4, "little") + first + _packed(place.astype(np.min_scalar_type(len(distinct))))
+
+
+def _unpacked_few(packed: bytes, kind) -> np.ndarray:
+    end = 4 + int.from_bytes(packed[:4], "little")
+    distinct = _unpacked(packed[4:end], kind)
+    return distinct[_unpacked(packed[end:], np.min_scalar_type(len(distinct)))]
+
+
 def _hashes(names: list[str]) -> np.ndarray:
     return np.array([*map(xxhash.xxh3_64_intdigest, names), _END], np.uint64)
 
@@ -383,7 +396,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         for block, words_, contexts_ in zip(part.blocks, part.words, part.contexts):
             word, pair = part.word[w : w + len(words_)], part.pair[p : p + len(contexts_)]
             rows.append((block["block"], part_id, block["sizes"], _packed(places[word]), _packed(part.spread[word].astype(np.uint16)),
-                         _packed(times[word]), _packed(word_mass[word].astype(np.float32)), _packed(pair_mass[pair]), None))
+                         _packed(times[word]), _packed_few(word_mass[word].astype(np.float32)), _packed_few(pair_mass[pair]), None))
             w, p = w + len(words_), p + len(contexts_)
         totals = np.array([seated.words.sum(), seated.parent_lost, *seated.spread, *seated.lost])
         return [*rows, (None, part_id, *[None] * 6, _packed(totals))]
@@ -405,17 +418,17 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("part")
 
-        def joined(column: str, kind) -> np.ndarray:
-            return np.concatenate([_unpacked(v, kind) for v in right[column].to_pylist()])
+        def joined(column: str, kind, unpacked=_unpacked) -> np.ndarray:
+            return np.concatenate([unpacked(v, kind) for v in right[column].to_pylist()])
 
         size, place = joined("sizes", number), joined("spread", np.uint16).astype(np.int64)
         codes, offsets = _unpacked(left["codes"][0].as_py(), np.uint32), _unpacked(left["offsets"][0].as_py(), np.int64)
         context = np.zeros(size.sum(dtype=np.int64), np.int64)
         context[codes] = _contexts(np.repeat(joined("places", number), size)[codes], offsets)
         times = np.where(place > 0, spread_times[place - 1], joined("times", np.int64))
-        word_mass = np.where(place > 0, spread_mass[place - 1], joined("word_mass", np.float32))
+        word_mass = np.where(place > 0, spread_mass[place - 1], joined("word_mass", np.float32, _unpacked_few))
         chance = (word_mass + (CONCENTRATION + parent_lost) / (vocabulary + 1)) / (CONCENTRATION + parent)
-        chance = (joined("pair_mass", np.float32) + (CONCENTRATION + lost[context]) * np.repeat(chance, size)) / (
+        chance = (joined("pair_mass", np.float32, _unpacked_few) + (CONCENTRATION + lost[context]) * np.repeat(chance, size)) / (
             CONCENTRATION + customers[context])
         base = np.log10((times + 0.5) / (n + 0.5 * (vocabulary + 1)))
         return pa.table({

@@ -57,6 +57,14 @@ def test_vectors_with_missing_parts_take_no_part(spark):
     assert vector_search.nearest(whole.limit(0), whole.limit(0)).count() == 0
 
 
+def test_numbers_of_few_values_are_packed_by_value():
+    values = np.random.default_rng(3).random(40).astype(np.float32)[np.random.default_rng(4).integers(0, 40, 9000)]
+    packed = language_model._packed_few(values)
+    assert (language_model._unpacked_few(packed, np.float32) == values).all()
+    assert len(packed) < 0.5 * len(language_model._packed(values))
+    assert len(language_model._unpacked_few(language_model._packed_few(values[:0]), np.float32)) == 0
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf001):
     scored = language_model.score_documents(spark, sf001)
     row = scored.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
